@@ -79,39 +79,49 @@ def get_as(doc: Column, type_ddl: str, *keys: str) -> Column:
     return F.try_variant_get(doc, _path(*keys), type_ddl)
 
 
-def _shape(x: Column) -> Column:
-    return F.schema_of_variant(x)
-
-
-def bson_type(x: Column) -> Column:
+def bson_type(x: Column, shape: Column | None = None) -> Column:
     """Lower snake-case BSON type name of a value; 'absent' when missing, 'null' for null.
 
-    Relaxed input: a bare integer is int32 when it fits, else int64; any other
-    bare number is a double.
+    ``shape`` is ``schema_of_variant(x)`` when the caller has it already; pass a
+    column reference so that it is computed once.  Relaxed input: a bare integer
+    is int32 when it fits, else int64; any other bare number is a double.
     """
-    s = _shape(x)
+    s = F.schema_of_variant(x) if shape is None else shape
+    wrappers = F.create_map(*[F.lit(v) for kv in WRAPPER_TYPES.items() for v in kv])
     first_key = F.regexp_extract(s, r"^OBJECT<`(\$[A-Za-z]+)`", 1)
-    wrapper = F.lit(None).cast("string")
-    for key, name in WRAPPER_TYPES.items():
-        if key == "$code":
-            name_col = F.when(get(x, "$scope").isNotNull(), F.lit("javascript_with_scope")).otherwise(F.lit(name))
-        else:
-            name_col = F.lit(name)
-        wrapper = F.when(first_key == key, name_col).otherwise(wrapper)
+    wrapper = wrappers[first_key]
+    with_scope = F.when(s.startswith("OBJECT<`$code`") & s.contains("`$scope`:"), F.lit("javascript_with_scope"))
     as_long = F.try_variant_get(x, "$", "bigint")
     return (
         F.when(x.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(x), F.lit("null"))
+        .when(s == "VOID", F.lit("null"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s == "BIGINT", F.when(as_long.between(INT_MIN, INT_MAX), F.lit("int32")).otherwise(F.lit("int64")))
         .when(s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT"), F.lit("double"))
         .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s.startswith("OBJECT"), F.coalesce(wrapper, F.lit("document")))
+        .when(s.startswith("OBJECT"), F.coalesce(with_scope, wrapper, F.lit("document")))
         .otherwise(F.lower(s))
     )
 
 
+def is_type(x: Column, name: str) -> Column:
+    """Cheap test that a value has one given stored type (false when absent)."""
+    s = F.schema_of_variant(x)
+    if name == "string":
+        return F.coalesce(s == "STRING", F.lit(False))
+    if name == "boolean":
+        return F.coalesce(s == "BOOLEAN", F.lit(False))
+    if name == "document":
+        return F.coalesce(s.startswith("OBJECT") & ~s.startswith("OBJECT<`$"), F.lit(False))
+    if name == "array":
+        return F.coalesce(s.startswith("ARRAY"), F.lit(False))
+    key = {v: k for k, v in WRAPPER_TYPES.items()}.get(name)
+    if key is None:
+        return F.coalesce(bson_type(x) == name, F.lit(False))
+    return F.coalesce(s.startswith(f"OBJECT<`{key}`:") & ~s.contains("`$scope`:"), F.lit(False))
+
+
 def is_present(x: Column) -> Column:
     """True when a value is stored and not null."""
     return x.isNotNull() & ~F.is_variant_null(x)
@@ -290,9 +300,9 @@ def double_text(d: Column) -> Column:
     return d.cast("string")
 
 
-def _quote(s: Column) -> Column:
-    """A JSON string literal (quotes, backslashes and control characters escaped)."""
-    return F.regexp_extract(F.to_json(F.struct(s.alias("v"))), r'^\{"v":(.*)\}$', 1)
+def _json_at(x: Column, path: str) -> Column:
+    """Compact JSON text of the value at ``path`` (a string comes out quoted and escaped)."""
+    return F.to_json(F.try_variant_get(x, path, "variant"))
 
 
 def render_scalar_json(x: Column, t: Column) -> Column:
@@ -301,36 +311,25 @@ def render_scalar_json(x: Column, t: Column) -> Column:
     Int32 bare, Int64 {"$numberLong": "n"}, DateTime {"$date": ms}, Binary
     {"$binary": "…", "$type": "XX"}, regular expressions as {"$regex": …, "$options": …},
     other values in canonical Extended JSON with a space after ':' and ','.
-    Containers (documents, arrays, code with scope) give null here.
+    Wrappers whose canonical form has one key or sorted keys come straight from
+    the VARIANT; the five others are spelled out.
     """
-    ts_t, ts_i = timestamp_parts(x)
-    dbp_ref = F.try_variant_get(x, '$["$dbPointer"]["$ref"]', "string")
-    dbp_id = F.try_variant_get(x, '$["$dbPointer"]["$id"]["$oid"]', "string")
-    rx_p = F.try_variant_get(x, '$["$regularExpression"]["pattern"]', "string")
-    rx_o = F.try_variant_get(x, '$["$regularExpression"]["options"]', "string")
     return (
-        F.when(t == "string", _quote(string_value(x)))
-        .when(t == "boolean", F.when(F.try_variant_get(x, "$", "boolean"), F.lit("true")).otherwise(F.lit("false")))
-        .when(t == "null", F.lit("null"))
-        .when(t == "int32", integer_value(x, t).cast("string"))
+        F.when(t == "int32", integer_value(x, t).cast("string"))
+        .when(t == "date_time", F.concat(F.lit('{"$date": '), date_millis(x).cast("string"), F.lit("}")))
+        .when(t == "binary", F.concat(F.lit('{"$binary": '), _json_at(x, '$["$binary"]["base64"]'),
+                                      F.lit(', "$type": "'), binary_subtype_hex(x), F.lit('"}')))
+        .when(t == "regular_expression",
+              F.concat(F.lit('{"$regex": '), _json_at(x, '$["$regularExpression"]["pattern"]'),
+                       F.lit(', "$options": '), _json_at(x, '$["$regularExpression"]["options"]'), F.lit("}")))
+        .when(t == "timestamp", F.concat(F.lit('{"$timestamp": {"t": '), _json_at(x, '$["$timestamp"]["t"]'),
+                                         F.lit(', "i": '), _json_at(x, '$["$timestamp"]["i"]'), F.lit("}}")))
+        .when(t == "db_pointer", F.concat(F.lit('{"$dbPointer": {"$ref": '), _json_at(x, '$["$dbPointer"]["$ref"]'),
+                                          F.lit(', "$id": '), spaced_json(_json_at(x, '$["$dbPointer"]["$id"]')),
+                                          F.lit("}}")))
         .when(t == "int64", F.concat(F.lit('{"$numberLong": "'), integer_value(x, t).cast("string"), F.lit('"}')))
         .when(t == "double", F.concat(F.lit('{"$numberDouble": "'), double_text(double_value(x, t)), F.lit('"}')))
-        .when(t == "decimal128", F.concat(F.lit('{"$numberDecimal": '), _quote(decimal_text(x)), F.lit("}")))
-        .when(t == "date_time", F.concat(F.lit('{"$date": '), date_millis(x).cast("string"), F.lit("}")))
-        .when(t == "object_id", F.concat(F.lit('{"$oid": '), _quote(wrapped_text(x, "$oid")), F.lit("}")))
-        .when(t == "binary", F.concat(F.lit('{"$binary": '), _quote(binary_base64(x)), F.lit(', "$type": "'),
-                                      binary_subtype_hex(x), F.lit('"}')))
-        .when(t == "regular_expression", F.concat(F.lit('{"$regex": '), _quote(rx_p), F.lit(', "$options": '),
-                                                  _quote(rx_o), F.lit("}")))
-        .when(t == "timestamp", F.concat(F.lit('{"$timestamp": {"t": '), ts_t.cast("string"), F.lit(', "i": '),
-                                         ts_i.cast("string"), F.lit("}}")))
-        .when(t == "javascript", F.concat(F.lit('{"$code": '), _quote(wrapped_text(x, "$code")), F.lit("}")))
-        .when(t == "symbol", F.concat(F.lit('{"$symbol": '), _quote(wrapped_text(x, "$symbol")), F.lit("}")))
-        .when(t == "min_key", F.lit('{"$minKey": 1}'))
-        .when(t == "max_key", F.lit('{"$maxKey": 1}'))
-        .when(t == "undefined", F.lit('{"$undefined": true}'))
-        .when(t == "db_pointer", F.concat(F.lit('{"$dbPointer": {"$ref": '), _quote(dbp_ref),
-                                          F.lit(', "$id": {"$oid": '), _quote(dbp_id), F.lit("}}}")))
+        .when(~t.isin("document", "array", "javascript_with_scope"), spaced_json(F.to_json(x)))
     )
 
 

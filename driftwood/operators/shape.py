@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,9 +98,64 @@ def relaxed_scope_text(x: Column) -> Column:
     return bson.spaced_json(bare)
 
 
-def convert(x: Column, dtype: T.DataType, container_text: Column | None = None) -> Converted:
-    """Convert one stored value (VARIANT, null when absent) to ``dtype``."""
-    t = bson.bson_type(x)
+def struct_paths(dtype: T.DataType, prefix: tuple = ()) -> list[tuple[tuple, T.DataType]]:
+    """A value's path and those of all its struct descendants (not through arrays or maps)."""
+    out = [(prefix, dtype)]
+    if isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            out += struct_paths(f.dataType, prefix + (f.name,))
+    return out
+
+
+def layer_values(base: Column, paths) -> list[Column]:
+    """First layer: the VARIANT at every path, and its schema string (computed once)."""
+    cols = []
+    for i, (p, _) in enumerate(paths):
+        x = base if not p else bson.get(base, *p)
+        cols += [x.alias(f"x{i}"), F.schema_of_variant(x).alias(f"s{i}")]
+    return cols
+
+
+def layer_types(ref, paths) -> list[Column]:
+    """Second layer: the stored type at every path, from references to the first layer."""
+    cols = []
+    for i, _ in enumerate(paths):
+        cols += [ref(f"x{i}").alias(f"x{i}"), bson.bson_type(ref(f"x{i}"), ref(f"s{i}")).alias(f"t{i}")]
+    return cols
+
+
+def _refs(ref, paths) -> dict:
+    return {p: (ref(f"x{i}"), ref(f"t{i}")) for i, (p, _) in enumerate(paths)}
+
+
+def _in_lambda(elements: Column, dtype: T.DataType, over_map: bool = False) -> Column:
+    """Convert every element of an array (or value of a map) of VARIANTs, layer by layer.
+
+    Returns the array (or map) of struct(v, b, o).
+    """
+    paths = struct_paths(dtype)
+    if over_map:
+        a = F.transform_values(elements, lambda k, e: F.struct(*layer_values(e, paths)))
+        b = F.transform_values(a, lambda k, r: F.struct(*layer_types(lambda n: r[n], paths)))
+        return F.transform_values(b, lambda k, r: F.struct(*_packed(_convert((), dtype, _refs(lambda n: r[n], paths)))))
+    a = F.transform(elements, lambda e: F.struct(*layer_values(e, paths)))
+    b = F.transform(a, lambda r: F.struct(*layer_types(lambda n: r[n], paths)))
+    return F.transform(b, lambda r: F.struct(*_packed(_convert((), dtype, _refs(lambda n: r[n], paths)))))
+
+
+def convert(x: Column, dtype: T.DataType) -> Converted:
+    """Convert one stored value (VARIANT, null when absent) to ``dtype``.
+
+    Self-contained: the layers are bound inside a one-element array so that each
+    stored type is computed once.
+    """
+    packed = _in_lambda(F.array(x), dtype)[0]
+    return Converted(packed["v"], packed["b"], packed["o"])
+
+
+def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column | None = None) -> Converted:
+    """Convert the value at ``path``; ``refs`` maps paths to (VARIANT, stored type) references."""
+    x, t = refs[path]
     missing = t.isin("absent", "null")
     ok_none = F.lit(False)
 
@@ -137,29 +192,24 @@ def convert(x: Column, dtype: T.DataType, container_text: Column | None = None)
         return result(bson.binary_bytes(x), t == "binary")
     if isinstance(dtype, T.NullType):
         return result(F.lit(None), F.lit(False))
-    if isinstance(dtype, T.ArrayType):
-        elems = F.try_variant_get(x, "$", "array<variant>")
-        inner = F.transform(elems, lambda e: F.struct(*_packed(convert(e, dtype.elementType))))
-        value = F.transform(inner, lambda s: s["v"])
-        bad = F.flatten(F.transform(inner, lambda s: s["b"]))
-        over = F.exists(inner, lambda s: s["o"])
-        legal = t == "array"
-        return Converted(F.when(~missing & legal, value),
-                         F.when(missing, _EMPTY).when(legal, bad).otherwise(F.array(t)),
-                         F.coalesce(F.when(legal, over), F.lit(False)))
-    if isinstance(dtype, T.MapType):
-        entries = F.try_variant_get(x, "$", "map<string,variant>")
-        inner = F.transform_values(entries, lambda k, v: F.struct(*_packed(convert(v, dtype.valueType))))
-        value = F.transform_values(inner, lambda k, s: s["v"])
-        vals = F.map_values(inner)
-        bad = F.flatten(F.transform(vals, lambda s: s["b"]))
-        over = F.exists(vals, lambda s: s["o"])
-        legal = t == "document"
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        is_map = isinstance(dtype, T.MapType)
+        legal = t == ("document" if is_map else "array")
+        if is_map:
+            inner = _in_lambda(F.try_variant_get(x, "$", "map<string,variant>"), dtype.valueType, True)
+            value = F.transform_values(inner, lambda k, s: s["v"])
+            packed = F.map_values(inner)
+        else:
+            inner = _in_lambda(F.try_variant_get(x, "$", "array<variant>"), dtype.elementType)
+            value = F.transform(inner, lambda s: s["v"])
+            packed = inner
+        bad = F.flatten(F.transform(packed, lambda s: s["b"]))
+        over = F.exists(packed, lambda s: s["o"])
         return Converted(F.when(~missing & legal, value),
                          F.when(missing, _EMPTY).when(legal, bad).otherwise(F.array(t)),
                          F.coalesce(F.when(legal, over), F.lit(False)))
     if isinstance(dtype, T.StructType):
-        children = [(f, convert(bson.get(x, f.name), f.dataType)) for f in dtype.fields]
+        children = [(f, _convert(path + (f.name,), f.dataType, refs)) for f in dtype.fields]
         doc_value = F.struct(*[c.value.cast(f.dataType).alias(f.name) for f, c in children])
         doc_bad = F.concat(_EMPTY, *[c.bad for _, c in children]) if children else _EMPTY
         doc_over = F.lit(False)
@@ -186,43 +236,42 @@ def _packed(c: Converted) -> list[Column]:
 
 
 def top_level_container_text(raw_value: Column, name: str) -> Column:
-    """Raw JSON text of a top-level field, for rendering containers in stored key order."""
+    """A top-level container field rendered from raw text, in stored key order."""
     from driftwood.functions.render import render_json
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
     return render_json(F.get_json_object(bson.trimmed(raw_value), f"$['{escaped}']"))
 
 
-def shape_columns(doc: Column, schema: T.StructType, raw_value: Column | None = None,
-                  keep_key_order: bool = False) -> list[tuple[T.StructField, Converted]]:
-    """Per declared field: (field, Converted), looked up by exact key in ``doc``.
+def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None = None,
+                keep_key_order: bool = True) -> DataFrame:
+    """Shape the ``doc`` column of ``docs`` to ``schema``.
 
-    With ``keep_key_order`` and the raw text, string fields that hold documents or
-    arrays are rendered in stored key order.
+    Returns ``keep`` columns, one typed column per declared field (schema order),
+    ``_converts`` (every field converts) and ``_problems`` (array of
+    struct(field_name, stored_types, overflow) for the fields that fail).  The
+    per-path VARIANTs and stored types are projected first, so each is computed
+    once per line; string fields holding documents or arrays are rendered from
+    the raw ``value`` in stored key order when ``keep_key_order``.
     """
-    out = []
+    keep = list(keep or [])
+    carry = list(dict.fromkeys(keep + (["value"] if keep_key_order else [])))
+    paths = []
+    for f in schema.fields:
+        paths += struct_paths(f.dataType, (f.name,))
+    first = docs.select(*carry, *layer_values(F.col("doc"), paths))
+    second = first.select(*carry, *layer_types(F.col, paths))
+    refs = _refs(F.col, paths)
+    values, problems = [], []
     for f in schema.fields:
-        x = bson.get(doc, f.name)
         container = None
-        if keep_key_order and raw_value is not None and isinstance(f.dataType, T.StringType):
-            t = bson.bson_type(x)
+        if keep_key_order and isinstance(f.dataType, T.StringType):
+            _, t = refs[(f.name,)]
             container = top_level_container_text(
-                F.when(t.isin("document", "array", "javascript_with_scope"), raw_value), f.name)
-        out.append((f, convert(x, f.dataType, container)))
-    return out
-
-
-def shaped(doc: Column, schema: T.StructType, raw_value: Column | None = None,
-           keep_key_order: bool = False) -> tuple[list[Column], Column, Column]:
-    """(typed columns in schema order, line_converts, violations)
-
-    ``violations`` is an array of struct(field_name, stored_types array<string>,
-    overflow boolean) for the fields that fail.
-    """
-    cols = shape_columns(doc, schema, raw_value, keep_key_order)
-    values = [c.value.cast(f.dataType).alias(f.name) for f, c in cols]
-    problems = F.filter(
-        F.array(*[F.struct(F.lit(f.name).alias("field_name"), c.bad.alias("stored_types"),
-                           c.overflow.alias("overflow")) for f, c in cols]),
-        lambda p: (F.size(p["stored_types"]) > 0) | p["overflow"],
-    )
-    return values, F.size(problems) == 0, problems
+                F.when(t.isin("document", "array", "javascript_with_scope"), F.col("value")), f.name)
+        c = _convert((f.name,), f.dataType, refs, container)
+        values.append(c.value.cast(f.dataType).alias(f.name))
+        problems.append(F.struct(F.lit(f.name).alias("field_name"), c.bad.alias("stored_types"),
+                                 c.overflow.alias("overflow")))
+    failing = F.filter(F.array(*problems), lambda p: (F.size(p["stored_types"]) > 0) | p["overflow"])
+    third = second.select(*keep, *values, failing.alias("_problems"))
+    return third.withColumn("_converts", F.size("_problems") == 0)
