@@ -255,6 +255,11 @@ def utc_day(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar day of a timestamp instant, independent of the session zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def binary_base64(x: Column) -> Column:
     return F.try_variant_get(x, '$["$binary"]["base64"]', "string")
 
