@@ -27,7 +27,7 @@ def shape_documents(docs: DataFrame, schema: T.StructType, keep: list[str] | Non
     """
     keep = keep or []
     shaped = shape.shape_frame(docs, schema, keep, keep_key_order)
-    return shaped.where("_converts").select(*keep, *[F.col(f"`{f.name}`") for f in schema.fields])
+    return shape.rows_where(shaped, "_converts").select(*keep, *[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def project_documents(spark: SparkSession, base_dir: str, ns: str = "shop.customers",
@@ -47,27 +47,27 @@ CTX = T.StructType([
 def project_nested_structs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nested ctx sub-document of app.events as a struct, returned flat."""
     docs = _docs(spark, base_dir, "app.events")
-    x = bson.get(F.col("doc"), "ctx")
-    c = shape.convert(x, CTX)
-    state = F.when(bson.bson_type(x).isin("absent", "null"), F.lit("null")).otherwise(F.lit("present"))
-    return (docs.where((F.size(c.bad) == 0) & ~c.overflow)
-            .select("file_name", "line_no", bson.oid_hex(bson.get(F.col("doc"), "_id")).alias("oid"),
-                    state.alias("ctx_state"), c.value["ua"].alias("ua"), c.value["geo"]["lat"].alias("lat"),
-                    c.value["geo"]["lon"].alias("lon"), c.value["ip"].alias("ip")))
+    docs = docs.withColumn("oid", bson.oid_hex(bson.get(F.col("doc"), "_id"))).withColumn(
+        "ctx_state", F.when(bson.is_present(bson.get(F.col("doc"), "ctx")), F.lit("present")).otherwise(F.lit("null")))
+    shaped = shape.shape_frame(docs, T.StructType([T.StructField("ctx", CTX)]),
+                               ["file_name", "line_no", "oid", "ctx_state"], keep_key_order=False)
+    return (shape.rows_where(shaped, "_converts")
+            .select("file_name", "line_no", "oid", "ctx_state", F.col("ctx.ua").alias("ua"),
+                    F.col("ctx.geo.lat").alias("lat"), F.col("ctx.geo.lon").alias("lon"), F.col("ctx.ip").alias("ip")))
 
 
 def project_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     """The free-key props document of app.events as map<string,bigint>, one row per entry."""
     docs = _docs(spark, base_dir, "app.events")
-    c = shape.convert(bson.get(F.col("doc"), "props"), T.MapType(T.StringType(), T.LongType()))
-    return (docs.where((F.size(c.bad) == 0) & ~c.overflow)
-            .select("file_name", "line_no", F.explode(c.value).alias("key", "value")))
+    schema = T.StructType([T.StructField("props", T.MapType(T.StringType(), T.LongType()))])
+    shaped = shape.shape_frame(docs, schema, ["file_name", "line_no"], keep_key_order=False)
+    return shape.rows_where(shaped, "_converts").select("file_name", "line_no", F.explode("props").alias("key", "value"))
 
 
 def project_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines array of shop.orders as array<struct<sku,qty,price>>, one row per element."""
     docs = order_line_items(_docs(spark, base_dir, "shop.orders"))
-    return (docs.where(F.col("items_ok"))
+    return (shape.rows_where(docs, "items_ok")
             .select("file_name", "line_no", F.posexplode("items").alias("idx", "item"))
             .select("file_name", "line_no", F.col("idx").cast("int").alias("idx"),
                     F.col("item.sku").alias("sku"), F.col("item.qty").alias("qty"),
@@ -80,13 +80,14 @@ def normalize_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     d = F.col("doc")
     value_x = bson.get(d, "value")
     vt = bson.bson_type(value_x)
-    note = shape.convert(bson.get(d, "note"), T.StringType())
-    ctx_x, props_x = bson.get(d, "ctx"), bson.get(d, "props")
-    return docs.select(
-        "file_name", "line_no", vt.alias("value_source"),
-        bson.double_value(value_x, vt).alias("value"), note.value.alias("note"),
-        (~bson.is_present(ctx_x)).alias("ctx_null"),
-        (~bson.is_present(props_x)).alias("props_null"))
+    docs = docs.select("file_name", "line_no", "doc", "value", vt.alias("value_source"),
+                       bson.double_value(value_x, vt).alias("value_num"),
+                       (~bson.is_present(bson.get(d, "ctx"))).alias("ctx_null"),
+                       (~bson.is_present(bson.get(d, "props"))).alias("props_null"))
+    shaped = shape.shape_frame(docs, T.StructType([T.StructField("note", T.StringType())]),
+                               ["file_name", "line_no", "value_source", "value_num", "ctx_null", "props_null"])
+    return shaped.select("file_name", "line_no", "value_source", F.col("value_num").alias("value"), "note",
+                         "ctx_null", "props_null")
 
 
 def violations(docs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
@@ -128,7 +129,8 @@ def read_strict(docs: DataFrame, schema: T.StructType, keep: list[str] | None =
                        F.lit(" into a "), declared(first["field_name"]), F.lit(" (field: "), first["field_name"],
                        F.lit(", value: "), F.to_json(F.col("doc")), F.lit(")"))
     checked = F.when(F.col("_converts"), F.lit(True)).otherwise(F.raise_error(message))
-    return shaped.where(checked).select(*keep, *[F.col(f"`{f.name}`") for f in schema.fields])
+    return shape.rows_where(shaped.withColumn("_checked", checked), "_checked").select(
+        *keep, *[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def special_types_to_structs(spark: SparkSession, base_dir: str, schema_name: str = "audit_v1") -> DataFrame:

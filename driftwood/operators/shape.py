@@ -143,6 +143,23 @@ def _in_lambda(elements: Column, dtype: T.DataType, over_map: bool = False) -> C
     return F.transform(b, lambda r: F.struct(*_packed(_convert((), dtype, _refs(lambda n: r[n], paths)))))
 
 
+def container_elements(x: Column, dtype: T.DataType) -> Column:
+    """Element-wise conversion of an array (or map) value: array (or map) of struct(v, b, o)."""
+    if isinstance(dtype, T.MapType):
+        return _in_lambda(F.try_variant_get(x, "$", "map<string,variant>"), dtype.valueType, True)
+    return _in_lambda(F.try_variant_get(x, "$", "array<variant>"), dtype.elementType)
+
+
+def with_converted(df: DataFrame, name: str, x: Column, dtype: T.DataType) -> tuple[DataFrame, Converted]:
+    """Adds column ``name`` holding the conversion of ``x``; returns the frame and references to it.
+
+    The conversion is projected once and read three times (value, bad types,
+    overflow) through the column, rather than rebuilt for each.
+    """
+    out = df.withColumn(name, _in_lambda(F.array(x), dtype)[0])
+    return out, Converted(F.col(name)["v"], F.col(name)["b"], F.col(name)["o"])
+
+
 def convert(x: Column, dtype: T.DataType) -> Converted:
     """Convert one stored value (VARIANT, null when absent) to ``dtype``.
 
@@ -153,8 +170,13 @@ def convert(x: Column, dtype: T.DataType) -> Converted:
     return Converted(packed["v"], packed["b"], packed["o"])
 
 
-def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column | None = None) -> Converted:
-    """Convert the value at ``path``; ``refs`` maps paths to (VARIANT, stored type) references."""
+def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column | None = None,
+             containers: dict | None = None) -> Converted:
+    """Convert the value at ``path``; ``refs`` maps paths to (VARIANT, stored type) references.
+
+    ``containers`` maps array and map paths to references of their already
+    converted elements, so each element conversion is built once.
+    """
     x, t = refs[path]
     missing = t.isin("absent", "null")
     ok_none = F.lit(False)
@@ -195,12 +217,16 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
     if isinstance(dtype, (T.ArrayType, T.MapType)):
         is_map = isinstance(dtype, T.MapType)
         legal = t == ("document" if is_map else "array")
+        if containers and path in containers:
+            inner = containers[path]
+        elif is_map:
+            inner = container_elements(x, dtype)
+        else:
+            inner = container_elements(x, dtype)
         if is_map:
-            inner = _in_lambda(F.try_variant_get(x, "$", "map<string,variant>"), dtype.valueType, True)
             value = F.transform_values(inner, lambda k, s: s["v"])
             packed = F.map_values(inner)
         else:
-            inner = _in_lambda(F.try_variant_get(x, "$", "array<variant>"), dtype.elementType)
             value = F.transform(inner, lambda s: s["v"])
             packed = inner
         bad = F.flatten(F.transform(packed, lambda s: s["b"]))
@@ -209,7 +235,7 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
                          F.when(missing, _EMPTY).when(legal, bad).otherwise(F.array(t)),
                          F.coalesce(F.when(legal, over), F.lit(False)))
     if isinstance(dtype, T.StructType):
-        children = [(f, _convert(path + (f.name,), f.dataType, refs)) for f in dtype.fields]
+        children = [(f, _convert(path + (f.name,), f.dataType, refs, None, containers)) for f in dtype.fields]
         doc_value = F.struct(*[c.value.cast(f.dataType).alias(f.name) for f, c in children])
         doc_bad = F.concat(_EMPTY, *[c.bad for _, c in children]) if children else _EMPTY
         doc_over = F.lit(False)
@@ -261,6 +287,13 @@ def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None =
     first = docs.select(*carry, *layer_values(F.col("doc"), paths))
     second = first.select(*carry, *layer_types(F.col, paths))
     refs = _refs(F.col, paths)
+    container_cols = {}
+    for i, (p, dt) in enumerate(paths):
+        if isinstance(dt, (T.ArrayType, T.MapType)):
+            container_cols[p] = (f"c{i}", container_elements(refs[p][0], dt))
+    if container_cols:
+        second = second.select("*", *[c.alias(n) for n, c in container_cols.values()])
+    containers = {p: F.col(n) for p, (n, _) in container_cols.items()}
     values, problems = [], []
     for f in schema.fields:
         container = None
@@ -268,10 +301,20 @@ def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None =
             _, t = refs[(f.name,)]
             container = top_level_container_text(
                 F.when(t.isin("document", "array", "javascript_with_scope"), F.col("value")), f.name)
-        c = _convert((f.name,), f.dataType, refs, container)
+        c = _convert((f.name,), f.dataType, refs, container, containers)
         values.append(c.value.cast(f.dataType).alias(f.name))
         problems.append(F.struct(F.lit(f.name).alias("field_name"), c.bad.alias("stored_types"),
                                  c.overflow.alias("overflow")))
     failing = F.filter(F.array(*problems), lambda p: (F.size(p["stored_types"]) > 0) | p["overflow"])
     third = second.select(*keep, *values, failing.alias("_problems"))
     return third.withColumn("_converts", F.size("_problems") == 0)
+
+
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """The rows whose boolean column ``flag`` is true.
+
+    The rows are kept by a generator rather than a filter: a filter would be
+    pushed below the projections that compute the flag, with the whole
+    conversion copied into its condition.
+    """
+    return df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("_kept")).drop("_kept")

@@ -48,7 +48,18 @@ def readable_documents(rows: DataFrame, namespaces: list[str] | None = None) ->
     reach the Parquet scan."""
     if namespaces is not None:
         rows = rows.where(F.col("ns").isin(namespaces))
-    return with_document(distinct_lines(rows)).where(F.col("doc").isNotNull())
+    return only_readable(with_document(distinct_lines(rows)))
+
+
+def only_readable(docs: DataFrame) -> DataFrame:
+    """Rows whose ``doc`` parsed.
+
+    The rows are kept by a generator rather than a filter: a filter on ``doc``
+    would be pushed below its projection, and every line would be parsed twice.
+    """
+    flagged = docs.withColumn("_readable", F.col("doc").isNotNull())
+    return (flagged.select("*", F.explode(F.when(F.col("_readable"), F.array(F.lit(True)))).alias("_kept"))
+            .drop("_kept", "_readable"))
 
 
 def unreadable_reason(value: Column) -> Column:

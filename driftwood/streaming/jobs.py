@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from driftwood import workspace
 from driftwood.functions import bson
 from driftwood.plans.schemas import load_schema
-from driftwood.sources.lines import with_document
+from driftwood.sources.lines import only_readable, with_document
 from driftwood.sources.tables import doc_lines
 from driftwood.streaming import stateful
 from driftwood.streaming.ingest import ingest, read_batches, stage_landing, write_parquet_batch
@@ -125,7 +125,7 @@ def ingest_lines(spark: SparkSession, base_dir: str, namespaces: list[str] | Non
 
 
 def _reading_fields(lines: DataFrame) -> DataFrame:
-    docs = with_document(lines).where(F.col("doc").isNotNull())
+    docs = only_readable(with_document(lines))
     device, ts, temp = (bson.get(F.col("doc"), k) for k in ("device", "ts", "temp"))
     tt = bson.bson_type(temp)
     return (docs.where(bson.is_type(device, "string") & bson.is_type(ts, "date_time"))
@@ -172,7 +172,7 @@ def stored_type_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts, per landing day, of the stored types of each top-level field."""
     root, lines_root = ingest_lines(spark, base_dir, None, "stored_type_drift_by_day")
     out, checkpoint = stateful.output_dirs(root, "drift")
-    docs = with_document(stateful.read_lines_stream(spark, lines_root)).where(F.col("doc").isNotNull())
+    docs = only_readable(with_document(stateful.read_lines_stream(spark, lines_root)))
     entries = docs.select("ns", bson.utc_date(F.col("first_landed_at")).alias("land_day"),
                           F.explode(F.try_variant_get(F.col("doc"), "$", "map<string,variant>")).alias("field_name", "x"))
     counts = (entries.groupBy("ns", "land_day", "field_name", bson.bson_type(F.col("x")).alias("stored_type"))
@@ -189,7 +189,7 @@ def enrich_readings_with_devices(spark: SparkSession, base_dir: str) -> DataFram
     root, lines_root = ingest_lines(spark, base_dir, ["iot.readings"], "enrich_readings_with_devices")
     out = os.path.join(root, "enriched")
     lines = stateful.read_lines_stream(spark, lines_root)
-    docs = with_document(lines).where(F.col("doc").isNotNull())
+    docs = only_readable(with_document(lines))
     device = bson.get(F.col("doc"), "device")
     r = docs.select("file_name", "line_no", F.when(bson.is_type(device, "string"), bson.string_value(device))
                     .alias("device"))
@@ -210,7 +210,7 @@ def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 3
     its time belongs to (and may merge two sessions).
     """
     _, lines_root = ingest_lines(spark, base_dir, ["app.events"], "user_event_sessions")
-    docs = with_document(spark.read.parquet(lines_root)).where(F.col("doc").isNotNull())
+    docs = only_readable(with_document(spark.read.parquet(lines_root)))
     user, at, typ = (bson.get(F.col("doc"), k) for k in ("user", "at", "type"))
     ut = bson.bson_type(user)
     ev = (docs.where(ut.isin("int32", "int64") & bson.is_type(at, "date_time"))
