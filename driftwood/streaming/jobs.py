@@ -233,3 +233,28 @@ def preview_collection_to_console(spark: SparkSession, base_dir: str, rows_per_b
     typed = _declared(target, schema)
     typed.show(rows_per_batch, truncate=False)
     return typed
+
+
+def sync_waves(spark: SparkSession, waves: list[DataFrame], schema: T.StructType, namespace: str,
+               job: str) -> DataFrame:
+    """Sync raw document lines that arrive in waves through one checkpointed stream.
+
+    Each wave (rows of ns, file_name, line_no, value, landed_at) lands as new
+    files, then the same sync runs again on the same checkpoint.  Returns the
+    synced table.
+    """
+    root = workspace.run_dir(spark, job)
+    paths = SyncPaths(root)
+    landing = os.path.join(root, "landing")
+    for wave in waves:
+        stage_landing(wave, landing)
+        sync_collection(spark, landing, paths, schema, namespace)
+    return target_rows(spark, paths, schema)
+
+
+def daily_totals(table: DataFrame, ts: str, kind: str, value: str) -> DataFrame:
+    """Per (UTC day of ``ts``, ``kind``): rows and the exact sum of ``value`` rounded
+    half-up to cents, as a double (null when every value is null)."""
+    cents = F.col(value).try_cast("decimal(18,2)")
+    return (table.groupBy(bson.utc_date(F.col(ts)).alias("event_day"), F.col(kind).alias("event_type"))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.sum(cents).cast("double").alias("total_value")))
