@@ -42,7 +42,10 @@ SPECIAL_SHAPES = {
     "undefined": {("undefined", "boolean")},
 }
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 @dataclass
@@ -182,7 +185,7 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
     ok_none = F.lit(False)
 
     def result(value: Column, legal: Column, overflow: Column = ok_none) -> Converted:
-        bad = F.when(missing | legal, _EMPTY).otherwise(F.array(t))
+        bad = F.when(missing | legal, _empty()).otherwise(F.array(t))
         return Converted(F.when(~missing & legal, value), bad, F.coalesce(~missing & legal & overflow, F.lit(False)))
 
     numeric_legal = t.isin("int32", "int64", "double") | ((t == "decimal128") & bson.decimal_is_finite(x))
@@ -232,12 +235,12 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
         bad = F.flatten(F.transform(packed, lambda s: s["b"]))
         over = F.exists(packed, lambda s: s["o"])
         return Converted(F.when(~missing & legal, value),
-                         F.when(missing, _EMPTY).when(legal, bad).otherwise(F.array(t)),
+                         F.when(missing, _empty()).when(legal, bad).otherwise(F.array(t)),
                          F.coalesce(F.when(legal, over), F.lit(False)))
     if isinstance(dtype, T.StructType):
         children = [(f, _convert(path + (f.name,), f.dataType, refs, None, containers)) for f in dtype.fields]
         doc_value = F.struct(*[c.value.cast(f.dataType).alias(f.name) for f, c in children])
-        doc_bad = F.concat(_EMPTY, *[c.bad for _, c in children]) if children else _EMPTY
+        doc_bad = F.concat(_empty(), *[c.bad for _, c in children]) if children else _empty()
         doc_over = F.lit(False)
         for _, c in children:
             doc_over = doc_over | c.overflow
@@ -251,8 +254,8 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
             value = value.when(t == kind, special_value)
             legal = legal | (t == kind)
         return Converted(F.when(~missing, value),
-                         F.when(missing, _EMPTY).when(t == "document", doc_bad)
-                         .when(legal, _EMPTY).otherwise(F.array(t)),
+                         F.when(missing, _empty()).when(t == "document", doc_bad)
+                         .when(legal, _empty()).otherwise(F.array(t)),
                          F.coalesce(F.when(t == "document", doc_over), F.lit(False)))
     raise ValueError(f"no conversion to {dtype.simpleString()}")
 
