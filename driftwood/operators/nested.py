@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftwood.operators.shape import rows_where, shape_frame
+from driftwood.operators.shape import explode_converted, rows_where, shape_frame
 from driftwood.sources.lines import only_readable, with_document
 
 LINE_ITEM = T.StructType([
@@ -28,6 +28,6 @@ def flatten_order_documents(docs: DataFrame) -> DataFrame:
     shaped = shape_frame(only_readable(with_document(docs)), ORDER_DOCUMENT, keep_key_order=False)
     items = rows_where(shaped, "_converts").select(
         F.col("_id").alias("o_orderkey"), "o_orderdate", F.col("customer.c_name").alias("c_name"),
-        F.explode("lines").alias("item"))
+        explode_converted("lines").alias("item"))
     return items.select("o_orderkey", "o_orderdate", "c_name", "item.l_linenumber", "item.l_quantity",
                         "item.l_extendedprice", "item.l_shipdate")

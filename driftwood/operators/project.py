@@ -61,14 +61,14 @@ def project_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _docs(spark, base_dir, "app.events")
     schema = T.StructType([T.StructField("props", T.MapType(T.StringType(), T.LongType()))])
     shaped = shape.shape_frame(docs, schema, ["file_name", "line_no"], keep_key_order=False)
-    return shape.rows_where(shaped, "_converts").select("file_name", "line_no", F.explode("props").alias("key", "value"))
+    return shape.rows_where(shaped, "_converts").select("file_name", "line_no", shape.explode_converted("props").alias("key", "value"))
 
 
 def project_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines array of shop.orders as array<struct<sku,qty,price>>, one row per element."""
     docs = order_line_items(_docs(spark, base_dir, "shop.orders"))
     return (shape.rows_where(docs, "items_ok")
-            .select("file_name", "line_no", F.posexplode("items").alias("idx", "item"))
+            .select("file_name", "line_no", shape.explode_converted("items", position=True).alias("idx", "item"))
             .select("file_name", "line_no", F.col("idx").cast("int").alias("idx"),
                     F.col("item.sku").alias("sku"), F.col("item.qty").alias("qty"),
                     F.col("item.price").alias("price")))

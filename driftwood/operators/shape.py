@@ -321,3 +321,14 @@ def rows_where(df: DataFrame, flag: str) -> DataFrame:
     conversion copied into its condition.
     """
     return df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
+def explode_converted(array_or_map: str, position: bool = False) -> Column:
+    """Explode a converted array or map column.
+
+    The input is wrapped in an expression: on a bare column Spark infers a
+    non-empty filter and pushes it below the conversion, copying it there.
+    """
+    c = F.col(array_or_map)
+    wrapped = F.when(c.isNotNull(), c)
+    return F.posexplode(wrapped) if position else F.explode(wrapped)
