@@ -68,8 +68,11 @@ def encode_value(c: Column, dtype: T.DataType) -> Column:
         v = _wrap("$numberDouble", c.cast("double").cast("string"))
     elif isinstance(dtype, T.DecimalType):
         v = _wrap("$numberDecimal", c.cast("string"))
-    elif isinstance(dtype, (T.TimestampType, T.DateType)):
+    elif isinstance(dtype, T.TimestampType):
         v = _wrap("$date", _wrap("$numberLong", _millis_text(c)))
+    elif isinstance(dtype, T.DateType):
+        midnight_utc = (F.unix_date(c).cast("bigint") * F.lit(86_400_000)).cast("string")
+        v = _wrap("$date", _wrap("$numberLong", midnight_utc))
     elif isinstance(dtype, T.BinaryType):
         v = _wrap("$binary", F.struct(_base64(c).alias("base64"), F.lit("00").alias("subType")))
     elif isinstance(dtype, T.ArrayType):
