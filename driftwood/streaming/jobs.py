@@ -203,6 +203,36 @@ def enrich_readings_with_devices(spark: SparkSession, base_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def sessionize(events: DataFrame, gap_ms: int, chunk_ms: int = 86_400_000) -> DataFrame:
+    """Sessions of (user_id, ms, type) events: a new session starts after a gap above ``gap_ms``.
+
+    Events are cut into sessions inside each (user, time chunk) first, so a user
+    holding a large share of the events is spread over many tasks; then the first
+    session of a chunk is joined to the last one of the previous chunk when the gap
+    between them is small enough, using a small per-chunk summary.
+    """
+    ev = events.withColumn("chunk", F.floor(F.col("ms") / F.lit(chunk_ms)))
+    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("ms")
+    gap = F.col("ms") - F.lag("ms").over(in_chunk)
+    local = (ev.withColumn("starts", F.when(gap.isNull() | (gap > gap_ms), 1).otherwise(0))
+             .withColumn("local_session", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
+    chunks = local.groupBy("user_id", "chunk").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"),
+                                                   F.max("local_session").alias("n_local"))
+    by_chunk = Window.partitionBy("user_id").orderBy("chunk")
+    continues = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(by_chunk) <= gap_ms, F.lit(False))
+    chunks = (chunks.withColumn("continues", continues)
+              .withColumn("new_sessions", F.col("n_local") - F.when(F.col("continues"), 1).otherwise(0))
+              .withColumn("offset", F.coalesce(F.sum("new_sessions").over(
+                  by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    labelled = local.join(chunks.select("user_id", "chunk", "continues", "offset"), ["user_id", "chunk"])
+    session = (F.col("offset") + F.col("local_session") - F.when(F.col("continues"), 1).otherwise(0))
+    return (labelled.groupBy("user_id", session.alias("session"))
+            .agg(F.timestamp_millis(F.min("ms")).alias("session_start"),
+                 F.timestamp_millis(F.max("ms")).alias("session_end"),
+                 F.count(F.lit(1)).alias("n_events"), F.countDistinct("type").alias("n_types"))
+            .drop("session"))
+
+
 def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per user over the synced event lines, split by gaps above ``gap_minutes``.
 
@@ -216,15 +246,7 @@ def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 3
     ev = (docs.where(ut.isin("int32", "int64") & bson.is_type(at, "date_time"))
           .select(bson.integer_value(user, ut).alias("user_id"), bson.date_millis(at).alias("ms"),
                   F.when(bson.is_type(typ, "string"), bson.string_value(typ)).alias("type")))
-    by_user = Window.partitionBy("user_id").orderBy("ms")
-    gap = F.col("ms") - F.lag("ms").over(by_user)
-    sessions = (ev.withColumn("starts", F.when(gap.isNull() | (gap > gap_minutes * 60_000), 1).otherwise(0))
-                .withColumn("session", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0))))
-    return (sessions.groupBy("user_id", "session")
-            .agg(F.timestamp_millis(F.min("ms")).alias("session_start"),
-                 F.timestamp_millis(F.max("ms")).alias("session_end"),
-                 F.count(F.lit(1)).alias("n_events"), F.countDistinct("type").alias("n_types"))
-            .drop("session"))
+    return sessionize(ev, gap_minutes * 60_000)
 
 
 def preview_collection_to_console(spark: SparkSession, base_dir: str, rows_per_batch: int = 20) -> DataFrame:

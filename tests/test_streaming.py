@@ -69,3 +69,32 @@ def test_sync_requires_a_schema(spark, tmp_path):
         sync_collection(spark, str(tmp_path / "landing"), SyncPaths(str(tmp_path / "job")),
                         T.StructType([]), "app.things")
     assert not os.path.exists(tmp_path / "job")
+
+
+def test_sessions_match_a_single_ordered_pass(spark):
+    import random
+
+    from driftwood.streaming.jobs import sessionize
+    rng = random.Random(7)
+    # Event times made up for the test: one busy user and a few others, with gaps
+    # at, just below and just above the limit, and sessions crossing chunk edges.
+    events = []
+    for user, n in ((1, 400), (2, 30), (3, 1)):
+        t = 0
+        for _ in range(n):
+            t += rng.choice([1, 50, 100, 101, 250, 999])
+            events.append((user, t, rng.choice(["a", "b", None])))
+    df = spark.createDataFrame(events, "user_id bigint, ms bigint, type string")
+    got = sorted((r["user_id"], r["n_events"], r["n_types"]) for r in sessionize(df, 100, chunk_ms=700).collect())
+    expected = []
+    for user in (1, 2, 3):
+        times = sorted((t, ty) for u, t, ty in events if u == user)
+        groups, cur = [], [times[0]]
+        for prev, nxt in zip(times, times[1:]):
+            if nxt[0] - prev[0] > 100:
+                groups.append(cur)
+                cur = []
+            cur.append(nxt)
+        groups.append(cur)
+        expected += [(user, len(g), len({ty for _, ty in g if ty is not None})) for g in groups]
+    assert got == sorted(expected)
