@@ -1,10 +1,14 @@
-"""Column expressions over Extended JSON values held as Spark VARIANT.
+"""SQL expressions over Extended JSON values held as Spark VARIANT.
 
-A raw document line is parsed once with ``try_parse_json`` into a VARIANT; every
-function here takes such a VARIANT column (a whole document or one value inside
-it) and returns a built-in Spark expression, so the work stays in the JVM and in
-whole-stage code generation.  Canonical Extended JSON wraps typed values in a
-one-key object (``{"$numberLong": "5"}``); relaxed input uses bare JSON numbers.
+A raw document line is parsed once with ``try_parse_json`` into a VARIANT.  Each
+function here takes SQL expressions as text (a column name, a lambda variable or
+any expression over a VARIANT) and returns the SQL text of a built-in Spark
+expression; ``col`` turns the result into a Column.  Building text and parsing it
+once per column keeps plan construction cheap even for wide schemas, and the work
+stays in the JVM under whole-stage code generation.
+
+Canonical Extended JSON wraps typed values in a one-key object
+(``{"$numberLong": "5"}``); relaxed input uses bare JSON numbers.
 """
 
 from __future__ import annotations
@@ -42,11 +46,27 @@ SPECIAL_TYPES = [
 ]
 
 NUMBER_TYPES = ("int32", "int64", "double", "decimal128")
+CONTAINER_TYPES = ("document", "array", "javascript_with_scope")
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
+def col(sql: str) -> Column:
+    """The Column of a SQL expression built by this module."""
+    return F.expr(sql)
+
+
+def lit(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("\x01", "\\u0001")
+    return f"'{escaped}'"
+
+
+def in_list(t: str, names) -> str:
+    return f"{t} IN ({', '.join(lit(n) for n in names)})"
+
+
 def _path(*keys: str) -> str:
     """A VARIANT path that looks up each key exactly (dots, '$' and case kept)."""
     parts = []
@@ -56,261 +76,250 @@ def _path(*keys: str) -> str:
     return "$" + "".join(parts)
 
 
-def trimmed(value: Column) -> Column:
-    return F.btrim(value, F.lit(LINE_WHITESPACE))
+def trimmed(value: str) -> str:
+    return f"btrim({value}, {lit(LINE_WHITESPACE)})"
 
 
-def parse_document(value: Column) -> Column:
+def parse_document(value: str) -> str:
     """VARIANT of a line when it is one JSON object without repeated keys, else null.
 
     ``try_parse_json`` rejects repeated keys at any depth and malformed text; an
     object is recognised by its first non-blank character.
     """
     t = trimmed(value)
-    return F.when(t.startswith("{"), F.try_parse_json(t))
+    return f"CASE WHEN startswith({t}, '{{') THEN try_parse_json({t}) END"
 
 
-def get(doc: Column, *keys: str) -> Column:
+def get(doc: str, *keys: str) -> str:
     """The value at an exact key path, as VARIANT; null when absent."""
-    return F.try_variant_get(doc, _path(*keys), "variant")
+    return f"try_variant_get({doc}, {lit(_path(*keys))}, 'variant')"
 
 
-def get_as(doc: Column, type_ddl: str, *keys: str) -> Column:
-    return F.try_variant_get(doc, _path(*keys), type_ddl)
+def get_as(doc: str, type_ddl: str, *keys: str) -> str:
+    return f"try_variant_get({doc}, {lit(_path(*keys))}, {lit(type_ddl)})"
 
 
-def bson_type(x: Column, shape: Column | None = None) -> Column:
+def bson_type(x: str, shape: str | None = None) -> str:
     """Lower snake-case BSON type name of a value; 'absent' when missing, 'null' for null.
 
-    ``shape`` is ``schema_of_variant(x)`` when the caller has it already; pass a
-    column reference so that it is computed once.  Relaxed input: a bare integer
-    is int32 when it fits, else int64; any other bare number is a double.
+    ``shape`` is ``schema_of_variant(x)`` when the caller has it already as a
+    column, so that it is computed once.  Relaxed input: a bare integer is int32
+    when it fits, else int64; any other bare number is a double.
     """
-    s = F.schema_of_variant(x) if shape is None else shape
-    wrappers = F.create_map(*[F.lit(v) for kv in WRAPPER_TYPES.items() for v in kv])
-    first_key = F.regexp_extract(s, r"^OBJECT<`(\$[A-Za-z]+)`", 1)
-    wrapper = wrappers[first_key]
-    with_scope = F.when(s.startswith("OBJECT<`$code`") & s.contains("`$scope`:"), F.lit("javascript_with_scope"))
-    as_long = F.try_variant_get(x, "$", "bigint")
-    return (
-        F.when(x.isNull(), F.lit("absent"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "BIGINT", F.when(as_long.between(INT_MIN, INT_MAX), F.lit("int32")).otherwise(F.lit("int64")))
-        .when(s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT"), F.lit("double"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s.startswith("OBJECT"), F.coalesce(with_scope, wrapper, F.lit("document")))
-        .otherwise(F.lower(s))
-    )
-
-
-def is_type(x: Column, name: str) -> Column:
+    s = shape or f"schema_of_variant({x})"
+    wrappers = "map(" + ", ".join(f"{lit(k)}, {lit(v)}" for k, v in WRAPPER_TYPES.items()) + ")"
+    first_key = f"regexp_extract({s}, {lit('^OBJECT<`([$][A-Za-z]+)`')}, 1)"
+    with_scope = (f"CASE WHEN startswith({s}, {lit('OBJECT<`$code`')}) AND contains({s}, {lit('`$scope`:')}) "
+                  f"THEN 'javascript_with_scope' END")
+    return (f"CASE WHEN {x} IS NULL THEN 'absent' "
+            f"WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN {s} = 'STRING' THEN 'string' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN {s} = 'BIGINT' THEN CASE WHEN try_variant_get({x}, '$', 'bigint') "
+            f"BETWEEN {INT_MIN} AND {INT_MAX} THEN 'int32' ELSE 'int64' END "
+            f"WHEN startswith({s}, 'DECIMAL') OR {s} IN ('DOUBLE', 'FLOAT') THEN 'double' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'array' "
+            f"WHEN startswith({s}, 'OBJECT') THEN coalesce({with_scope}, {wrappers}[{first_key}], 'document') "
+            f"ELSE lower({s}) END")
+
+
+def is_type(x: str, name: str) -> str:
     """Cheap test that a value has one given stored type (false when absent)."""
-    s = F.schema_of_variant(x)
+    s = f"schema_of_variant({x})"
     if name == "string":
-        return F.coalesce(s == "STRING", F.lit(False))
+        return f"coalesce({s} = 'STRING', false)"
     if name == "boolean":
-        return F.coalesce(s == "BOOLEAN", F.lit(False))
+        return f"coalesce({s} = 'BOOLEAN', false)"
     if name == "document":
-        return F.coalesce(s.startswith("OBJECT") & ~s.startswith("OBJECT<`$"), F.lit(False))
+        return f"coalesce(startswith({s}, 'OBJECT') AND NOT startswith({s}, {lit('OBJECT<`$')}), false)"
     if name == "array":
-        return F.coalesce(s.startswith("ARRAY"), F.lit(False))
+        return f"coalesce(startswith({s}, 'ARRAY'), false)"
     key = {v: k for k, v in WRAPPER_TYPES.items()}.get(name)
     if key is None:
-        return F.coalesce(bson_type(x) == name, F.lit(False))
-    return F.coalesce(s.startswith(f"OBJECT<`{key}`:") & ~s.contains("`$scope`:"), F.lit(False))
+        return f"coalesce({bson_type(x)} = {lit(name)}, false)"
+    return (f"coalesce(startswith({s}, {lit(f'OBJECT<`{key}`:')}) "
+            f"AND NOT contains({s}, {lit('`$scope`:')}), false)")
 
 
-def is_present(x: Column) -> Column:
+def is_present(x: str) -> str:
     """True when a value is stored and not null."""
-    return x.isNotNull() & ~F.is_variant_null(x)
+    return f"({x} IS NOT NULL AND NOT is_variant_null({x}))"
 
 
 # --- scalar readers -------------------------------------------------------
 
-def string_value(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "string")
+def string_value(x: str) -> str:
+    return f"try_variant_get({x}, '$', 'string')"
 
 
-def wrapped_text(x: Column, key: str) -> Column:
-    return F.try_variant_get(x, _path(key), "string")
+def wrapped_text(x: str, key: str) -> str:
+    return f"try_variant_get({x}, {lit(_path(key))}, 'string')"
 
 
-def integer_value(x: Column, t: Column) -> Column:
+def integer_value(x: str) -> str:
     """Exact bigint of an int32 or int64 value (canonical or relaxed)."""
-    wrapped = F.coalesce(wrapped_text(x, "$numberInt"), wrapped_text(x, "$numberLong"))
-    return F.coalesce(wrapped.try_cast("bigint"), F.try_variant_get(x, "$", "bigint"))
+    wrapped = f"coalesce({wrapped_text(x, '$numberInt')}, {wrapped_text(x, '$numberLong')})"
+    return f"coalesce(try_cast({wrapped} AS bigint), try_variant_get({x}, '$', 'bigint'))"
 
 
-def decimal_text(x: Column) -> Column:
+def decimal_text(x: str) -> str:
     return wrapped_text(x, "$numberDecimal")
 
 
-def double_value(x: Column, t: Column) -> Column:
+def double_value(x: str, t: str) -> str:
     """Nearest double of any stored number; null for other types.
 
     A Decimal128 NaN or infinity reads as that double value.
     """
-    return (
-        F.when(t.isin("int32", "int64"), integer_value(x, t).cast("double"))
-        .when(t == "double", F.coalesce(wrapped_text(x, "$numberDouble").try_cast("double"),
-                                        F.try_variant_get(x, "$", "double")))
-        .when(t == "decimal128", decimal_text(x).try_cast("double"))
-    )
+    return (f"CASE WHEN {t} IN ('int32', 'int64') THEN CAST({integer_value(x)} AS double) "
+            f"WHEN {t} = 'double' THEN coalesce(try_cast({wrapped_text(x, '$numberDouble')} AS double), "
+            f"try_variant_get({x}, '$', 'double')) "
+            f"WHEN {t} = 'decimal128' THEN try_cast({decimal_text(x)} AS double) END")
 
 
-def decimal_is_finite(x: Column) -> Column:
-    txt = F.lower(F.trim(decimal_text(x)))
-    return ~(txt.contains("nan") | txt.contains("inf"))
+def decimal_is_finite(x: str) -> str:
+    txt = f"lower(trim({decimal_text(x)}))"
+    return f"coalesce(NOT (contains({txt}, 'nan') OR contains({txt}, 'inf')), false)"
 
 
-def exact_decimal(x: Column, t: Column, precision: int, scale: int) -> Column:
+def exact_decimal(x: str, t: str, precision: int, scale: int) -> str:
     """A number rounded half-up to decimal(precision, scale); null when it does not fit.
 
     Integers and Decimal128 are exact; a Double goes through its shortest decimal text.
     """
     dt = f"decimal({precision},{scale})"
-    return (
-        F.when(t.isin("int32", "int64"), integer_value(x, t).try_cast(dt))
-        .when(t == "decimal128", decimal_text(x).try_cast(dt))
-        .when(t == "double", double_value(x, t).cast("string").try_cast(dt))
-    )
+    return (f"CASE WHEN {t} IN ('int32', 'int64') THEN try_cast({integer_value(x)} AS {dt}) "
+            f"WHEN {t} = 'decimal128' THEN try_cast({decimal_text(x)} AS {dt}) "
+            f"WHEN {t} = 'double' THEN try_cast(CAST({double_value(x, t)} AS string) AS {dt}) END")
 
 
-def _wrap(v: Column, bits: int, width: int) -> Column:
+def _wrap(v: str, bits: int, width: int) -> str:
     """Keep the low ``bits`` bits of an integer of ``width`` bits, two's complement."""
     shift = width - bits
-    return F.shiftright(F.shiftleft(v, shift), shift)
+    return f"shiftright(shiftleft({v}, {shift}), {shift})"
 
 
-def _saturate(d: Column, lo: int, hi: int) -> Column:
-    return (
-        F.when(F.isnan(d), F.lit(0))
-        .when(d >= float(hi), F.lit(hi))
-        .when(d <= float(lo), F.lit(lo))
-        .otherwise(d.cast("bigint"))
-        .cast("bigint")
-    )
+def _saturate(d: str, lo: int, hi: int) -> str:
+    return (f"CAST(CASE WHEN isnan({d}) THEN 0 WHEN {d} >= CAST('{float(hi)!r}' AS double) THEN {hi} "
+            f"WHEN {d} <= CAST('{float(lo)!r}' AS double) THEN {lo} ELSE CAST({d} AS bigint) END AS bigint)")
 
 
-_TWO64 = "18446744073709551616"
-_TWO63 = "9223372036854775808"
+_TWO64 = "CAST('18446744073709551616' AS decimal(38,0))"
+_TWO63 = "CAST('9223372036854775808' AS decimal(38,0))"
 
 
-def _decimal_low64(txt: Column) -> Column:
+def _decimal_low64(txt: str) -> str:
     """Truncate a decimal text toward zero and keep its low 64 bits."""
-    plain = F.regexp_extract(F.trim(txt), r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
-    d = txt.try_cast("decimal(38,6)")
-    whole = F.when(plain != "", plain.try_cast("decimal(38,0)")).otherwise(
-        (d - (d % F.lit(1))).cast("decimal(38,0)"))
-    m = F.pmod(whole, F.lit(_TWO64).cast("decimal(38,0)"))
-    signed = F.when(m >= F.lit(_TWO63).cast("decimal(38,0)"), m - F.lit(_TWO64).cast("decimal(38,0)")).otherwise(m)
-    return signed.cast("bigint")
+    plain = f"regexp_extract(trim({txt}), {lit('^([+-]?[0-9]+)([.][0-9]*)?$')}, 1)"
+    d = f"try_cast({txt} AS decimal(38,6))"
+    whole = (f"CASE WHEN {plain} != '' THEN try_cast({plain} AS decimal(38,0)) "
+             f"ELSE CAST({d} - ({d} % 1) AS decimal(38,0)) END")
+    m = f"pmod({whole}, {_TWO64})"
+    return f"CAST(CASE WHEN {m} >= {_TWO63} THEN {m} - {_TWO64} ELSE {m} END AS bigint)"
 
 
-def as_long(x: Column, t: Column) -> Column:
+def as_long(x: str, t: str) -> str:
     """bigint: integers exact; Double truncated and saturated, NaN 0; Decimal128 truncated, low 64 bits."""
-    return (
-        F.when(t.isin("int32", "int64"), integer_value(x, t))
-        .when(t == "double", _saturate(double_value(x, t), LONG_MIN, LONG_MAX))
-        .when(t == "decimal128", _decimal_low64(decimal_text(x)))
-    )
+    return (f"CASE WHEN {t} IN ('int32', 'int64') THEN {integer_value(x)} "
+            f"WHEN {t} = 'double' THEN {_saturate(double_value(x, t), LONG_MIN, LONG_MAX)} "
+            f"WHEN {t} = 'decimal128' THEN {_decimal_low64(decimal_text(x))} END")
 
 
-def as_int(x: Column, t: Column) -> Column:
+def as_int(x: str, t: str) -> str:
     """int: integers keep their low 32 bits; Double truncated and saturated, NaN 0;
     Decimal128 truncated, then low 32 bits."""
-    return (
-        F.when(t.isin("int32", "int64"), _wrap(integer_value(x, t), 32, 64))
-        .when(t == "double", _saturate(double_value(x, t), INT_MIN, INT_MAX))
-        .when(t == "decimal128", _wrap(_decimal_low64(decimal_text(x)), 32, 64))
-    ).cast("int")
+    return (f"CAST(CASE WHEN {t} IN ('int32', 'int64') THEN {_wrap(integer_value(x), 32, 64)} "
+            f"WHEN {t} = 'double' THEN {_saturate(double_value(x, t), INT_MIN, INT_MAX)} "
+            f"WHEN {t} = 'decimal128' THEN {_wrap(_decimal_low64(decimal_text(x)), 32, 64)} END AS int)")
 
 
-def as_short(x: Column, t: Column) -> Column:
-    return _wrap(as_int(x, t), 16, 32).cast("smallint")
+def as_short(x: str, t: str) -> str:
+    return f"CAST({_wrap(as_int(x, t), 16, 32)} AS smallint)"
 
 
-def as_byte(x: Column, t: Column) -> Column:
-    return _wrap(as_int(x, t), 8, 32).cast("tinyint")
+def as_byte(x: str, t: str) -> str:
+    return f"CAST({_wrap(as_int(x, t), 8, 32)} AS tinyint)"
 
 
 # --- dates, binaries and special values -------------------------------------
 
-def date_millis(x: Column) -> Column:
+def date_millis(x: str) -> str:
     """Milliseconds since 1970 of a DateTime: {"$date":{"$numberLong":…}}, ISO text or a bare number."""
     inner = get(x, "$date")
-    iso = F.try_variant_get(inner, "$", "string")
-    from_iso = F.unix_millis(F.try_to_timestamp(iso))
-    return F.coalesce(
-        wrapped_text(inner, "$numberLong").try_cast("bigint"),
-        F.when(F.schema_of_variant(inner) != "STRING", F.try_variant_get(inner, "$", "bigint")),
-        from_iso,
-    )
+    iso = f"try_variant_get({inner}, '$', 'string')"
+    return (f"coalesce(try_cast({wrapped_text(inner, '$numberLong')} AS bigint), "
+            f"CASE WHEN schema_of_variant({inner}) != 'STRING' THEN try_variant_get({inner}, '$', 'bigint') END, "
+            f"unix_millis(try_to_timestamp({iso})))")
 
 
-def utc_day(ms: Column) -> Column:
+def utc_day(ms: str) -> str:
     """UTC calendar day of an epoch-millisecond instant, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    return f"date_from_unix_date(CAST(floor({ms} / 86400000) AS int))"
 
 
-def utc_date(ts: Column) -> Column:
+def utc_date(ts: str) -> str:
     """UTC calendar day of a timestamp instant, independent of the session zone."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return f"to_date(to_utc_timestamp({ts}, current_timezone()))"
 
 
-def binary_base64(x: Column) -> Column:
-    return F.try_variant_get(x, '$["$binary"]["base64"]', "string")
+def binary_base64(x: str) -> str:
+    return f"""try_variant_get({x}, '$["$binary"]["base64"]', 'string')"""
 
 
-def binary_subtype_hex(x: Column) -> Column:
+def binary_subtype_hex(x: str) -> str:
     """Subtype as two upper-case hex digits."""
-    return F.lpad(F.upper(F.try_variant_get(x, '$["$binary"]["subType"]', "string")), 2, "0")
+    return f"""lpad(upper(try_variant_get({x}, '$["$binary"]["subType"]', 'string')), 2, '0')"""
 
 
-def binary_subtype_byte(x: Column) -> Column:
+def binary_subtype_byte(x: str) -> str:
     """Subtype as a signed byte (0x80 is -128)."""
-    v = F.conv(binary_subtype_hex(x), 16, 10).cast("int")
-    return F.when(v >= 128, v - 256).otherwise(v).cast("tinyint")
+    v = f"CAST(conv({binary_subtype_hex(x)}, 16, 10) AS int)"
+    return f"CAST(CASE WHEN {v} >= 128 THEN {v} - 256 ELSE {v} END AS tinyint)"
 
 
-def binary_bytes(x: Column) -> Column:
-    return F.unbase64(binary_base64(x))
+def binary_bytes(x: str) -> str:
+    return f"unbase64({binary_base64(x)})"
 
 
-def oid_hex(x: Column) -> Column:
-    return F.lower(wrapped_text(x, "$oid"))
+def oid_hex(x: str) -> str:
+    return f"lower({wrapped_text(x, '$oid')})"
 
 
-def timestamp_parts(x: Column) -> tuple[Column, Column]:
-    return (F.try_variant_get(x, '$["$timestamp"]["t"]', "bigint"),
-            F.try_variant_get(x, '$["$timestamp"]["i"]', "bigint"))
+def timestamp_parts(x: str) -> tuple[str, str]:
+    return (f"""try_variant_get({x}, '$["$timestamp"]["t"]', 'bigint')""",
+            f"""try_variant_get({x}, '$["$timestamp"]["i"]', 'bigint')""")
 
 
-def id_text(x: Column, t: Column) -> Column:
+def id_text(x: str, t: str) -> str:
     """Identity text of an _id: ObjectId hex, string text, else canonical Extended JSON."""
-    return (
-        F.when(t == "object_id", oid_hex(x))
-        .when(t == "string", string_value(x))
-        .when(t.isin("absent", "null"), F.lit(None))
-        .otherwise(F.to_json(x))
-    )
+    return (f"CASE WHEN {t} = 'object_id' THEN {oid_hex(x)} WHEN {t} = 'string' THEN {string_value(x)} "
+            f"WHEN {t} IN ('absent', 'null') THEN NULL ELSE to_json({x}) END")
 
 
 # --- text rendering -------------------------------------------------------
 
-def double_text(d: Column) -> Column:
+def double_text(d: str) -> str:
     """Java spelling of a double: 17.73, 21.0, 1.0E10, NaN, Infinity."""
-    return d.cast("string")
+    return f"CAST({d} AS string)"
 
 
-def _json_at(x: Column, path: str) -> Column:
+def _json_at(x: str, path: str) -> str:
     """Compact JSON text of the value at ``path`` (a string comes out quoted and escaped)."""
-    return F.to_json(F.try_variant_get(x, path, "variant"))
+    return f"to_json(try_variant_get({x}, {lit(path)}, 'variant'))"
+
+
+# A JSON string literal, or a ':' or ',' outside one.
+_STRING_OR_PUNCTUATION = '("(?:[^"\\\\]|\\\\.)*")|([:,])'
 
 
-def render_scalar_json(x: Column, t: Column) -> Column:
+def spaced_json(text: str) -> str:
+    """Insert a space after every ':' and ',' that lies outside a JSON string."""
+    marked = f"regexp_replace({text}, {lit(_STRING_OR_PUNCTUATION)}, {lit('$1$2' + chr(1))})"
+    unmarked = f"regexp_replace({marked}, {lit(chr(34) + chr(1))}, {lit(chr(34))})"
+    return f"regexp_replace({unmarked}, {lit(chr(1))}, ' ')"
+
+
+def render_scalar_json(x: str, t: str) -> str:
     """Render a non-container value as it appears inside rendered JSON.
 
     Int32 bare, Int64 {"$numberLong": "n"}, DateTime {"$date": ms}, Binary
@@ -319,32 +328,29 @@ def render_scalar_json(x: Column, t: Column) -> Column:
     Wrappers whose canonical form has one key or sorted keys come straight from
     the VARIANT; the five others are spelled out.
     """
+    ts_t, ts_i = '$["$timestamp"]["t"]', '$["$timestamp"]["i"]'
     return (
-        F.when(t == "int32", integer_value(x, t).cast("string"))
-        .when(t == "date_time", F.concat(F.lit('{"$date": '), date_millis(x).cast("string"), F.lit("}")))
-        .when(t == "binary", F.concat(F.lit('{"$binary": '), _json_at(x, '$["$binary"]["base64"]'),
-                                      F.lit(', "$type": "'), binary_subtype_hex(x), F.lit('"}')))
-        .when(t == "regular_expression",
-              F.concat(F.lit('{"$regex": '), _json_at(x, '$["$regularExpression"]["pattern"]'),
-                       F.lit(', "$options": '), _json_at(x, '$["$regularExpression"]["options"]'), F.lit("}")))
-        .when(t == "timestamp", F.concat(F.lit('{"$timestamp": {"t": '), _json_at(x, '$["$timestamp"]["t"]'),
-                                         F.lit(', "i": '), _json_at(x, '$["$timestamp"]["i"]'), F.lit("}}")))
-        .when(t == "db_pointer", F.concat(F.lit('{"$dbPointer": {"$ref": '), _json_at(x, '$["$dbPointer"]["$ref"]'),
-                                          F.lit(', "$id": '), spaced_json(_json_at(x, '$["$dbPointer"]["$id"]')),
-                                          F.lit("}}")))
-        .when(t == "int64", F.concat(F.lit('{"$numberLong": "'), integer_value(x, t).cast("string"), F.lit('"}')))
-        .when(t == "double", F.concat(F.lit('{"$numberDouble": "'), double_text(double_value(x, t)), F.lit('"}')))
-        .when(~t.isin("document", "array", "javascript_with_scope"), spaced_json(F.to_json(x)))
+        f"CASE WHEN {t} = 'int32' THEN CAST({integer_value(x)} AS string) "
+        f"WHEN {t} = 'date_time' THEN concat({lit('{\"$date\": ')}, CAST({date_millis(x)} AS string), '}}') "
+        f"WHEN {t} = 'binary' THEN concat({lit('{\"$binary\": ')}, {_json_at(x, '$[\"$binary\"][\"base64\"]')}, "
+        f"{lit(', \"$type\": \"')}, {binary_subtype_hex(x)}, {lit('\"}')}) "
+        f"WHEN {t} = 'regular_expression' THEN concat({lit('{\"$regex\": ')}, "
+        f"{_json_at(x, '$[\"$regularExpression\"][\"pattern\"]')}, {lit(', \"$options\": ')}, "
+        f"{_json_at(x, '$[\"$regularExpression\"][\"options\"]')}, '}}') "
+        f"WHEN {t} = 'timestamp' THEN concat({lit('{\"$timestamp\": {\"t\": ')}, {_json_at(x, ts_t)}, "
+        f"{lit(', \"i\": ')}, {_json_at(x, ts_i)}, '}}}}') "
+        f"WHEN {t} = 'db_pointer' THEN concat({lit('{\"$dbPointer\": {\"$ref\": ')}, "
+        f"{_json_at(x, '$[\"$dbPointer\"][\"$ref\"]')}, {lit(', \"$id\": ')}, "
+        f"{spaced_json(_json_at(x, '$[\"$dbPointer\"][\"$id\"]'))}, '}}}}') "
+        f"WHEN {t} = 'int64' THEN concat({lit('{\"$numberLong\": \"')}, CAST({integer_value(x)} AS string), "
+        f"{lit('\"}')}) "
+        f"WHEN {t} = 'double' THEN concat({lit('{\"$numberDouble\": \"')}, {double_text(double_value(x, t))}, "
+        f"{lit('\"}')}) "
+        f"WHEN NOT {in_list(t, CONTAINER_TYPES)} THEN {spaced_json(f'to_json({x})')} END"
     )
 
 
-def spaced_json(text: Column) -> Column:
-    """Insert a space after every ':' and ',' that lies outside a JSON string."""
-    marked = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|([:,])', "$1$2\u0001")
-    return F.regexp_replace(F.regexp_replace(marked, '"\u0001', '"'), "\u0001", " ")
-
-
-def string_rule(x: Column, t: Column, container_text: Column | None = None) -> Column:
+def string_rule(x: str, t: str, container_text: str | None = None) -> str:
     """Render any stored value as the text of a string column; never fails.
 
     String as is; Int32 and Int64 as digits; Double in Java spelling; ObjectId as
@@ -353,14 +359,11 @@ def string_rule(x: Column, t: Column, container_text: Column | None = None) -> C
     ``container_text`` renders documents, arrays and code with scope in stored key
     order when given; otherwise their keys come out sorted.
     """
-    fallback = spaced_json(F.to_json(x))
-    containers = container_text if container_text is not None else fallback
-    return (
-        F.when(t.isin("absent", "null"), F.lit(None).cast("string"))
-        .when(t == "string", string_value(x))
-        .when(t.isin("int32", "int64"), integer_value(x, t).cast("string"))
-        .when(t == "double", double_text(double_value(x, t)))
-        .when(t == "object_id", oid_hex(x))
-        .when(t.isin("document", "array", "javascript_with_scope"), containers)
-        .otherwise(F.coalesce(render_scalar_json(x, t), fallback))
-    )
+    containers = container_text or spaced_json(f"to_json({x})")
+    return (f"CASE WHEN {t} IN ('absent', 'null') THEN CAST(NULL AS string) "
+            f"WHEN {t} = 'string' THEN {string_value(x)} "
+            f"WHEN {t} IN ('int32', 'int64') THEN CAST({integer_value(x)} AS string) "
+            f"WHEN {t} = 'double' THEN {double_text(double_value(x, t))} "
+            f"WHEN {t} = 'object_id' THEN {oid_hex(x)} "
+            f"WHEN {in_list(t, CONTAINER_TYPES)} THEN {containers} "
+            f"ELSE {render_scalar_json(x, t)} END")

@@ -47,8 +47,8 @@ CTX = T.StructType([
 def project_nested_structs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nested ctx sub-document of app.events as a struct, returned flat."""
     docs = _docs(spark, base_dir, "app.events")
-    docs = docs.withColumn("oid", bson.oid_hex(bson.get(F.col("doc"), "_id"))).withColumn(
-        "ctx_state", F.when(bson.is_present(bson.get(F.col("doc"), "ctx")), F.lit("present")).otherwise(F.lit("null")))
+    docs = docs.withColumn("oid", bson.col(bson.oid_hex(bson.get("doc", "_id")))).withColumn(
+        "ctx_state", bson.col(f"CASE WHEN {bson.is_present(bson.get('doc', 'ctx'))} THEN 'present' ELSE 'null' END"))
     shaped = shape.shape_frame(docs, T.StructType([T.StructField("ctx", CTX)]),
                                ["file_name", "line_no", "oid", "ctx_state"], keep_key_order=False)
     return (shape.rows_where(shaped, "_converts")
@@ -77,13 +77,11 @@ def project_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
 def normalize_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Absent fields and stored nulls as SQL null in every declared type, with the difference kept."""
     docs = _docs(spark, base_dir, "app.events")
-    d = F.col("doc")
-    value_x = bson.get(d, "value")
-    vt = bson.bson_type(value_x)
-    docs = docs.select("file_name", "line_no", "doc", "value", vt.alias("value_source"),
-                       bson.double_value(value_x, vt).alias("value_num"),
-                       (~bson.is_present(bson.get(d, "ctx"))).alias("ctx_null"),
-                       (~bson.is_present(bson.get(d, "props"))).alias("props_null"))
+    docs = docs.select("file_name", "line_no", "doc", "value", bson.col(bson.get("doc", "value")).alias("value_x"),
+                       bson.col(f"NOT {bson.is_present(bson.get('doc', 'ctx'))}").alias("ctx_null"),
+                       bson.col(f"NOT {bson.is_present(bson.get('doc', 'props'))}").alias("props_null"))
+    docs = docs.withColumn("value_source", bson.col(bson.bson_type("value_x")))
+    docs = docs.withColumn("value_num", bson.col(bson.double_value("value_x", "value_source")))
     shaped = shape.shape_frame(docs, T.StructType([T.StructField("note", T.StringType())]),
                                ["file_name", "line_no", "value_source", "value_num", "ctx_null", "props_null"])
     return shaped.select("file_name", "line_no", "value_source", F.col("value_num").alias("value"), "note",
@@ -146,20 +144,21 @@ def special_types_to_structs(spark: SparkSession, base_dir: str, schema_name: st
         F.col("target.oid").alias("target_oid"))
 
 
-def render_field(x, raw_value, name: str):
-    """A top-level value rendered as one line of JSON text; null when absent or null."""
-    from driftwood.operators.shape import top_level_container_text
-    t = bson.bson_type(x)
-    container = top_level_container_text(F.when(t.isin("document", "array", "javascript_with_scope"), raw_value),
-                                         name)
-    return (F.when(t.isin("absent", "null"), F.lit(None).cast("string"))
-            .when(t.isin("document", "array", "javascript_with_scope"), container)
-            .otherwise(bson.render_scalar_json(x, t)))
-
-
 def render_extended_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """rule, hook, ptr and op of app.audit as JSON text in the reference rendering."""
+    """rule, hook, ptr and op of app.audit as JSON text in the reference rendering.
+
+    Containers (code with scope) are rendered from the raw text in stored key
+    order; every other value by a built-in expression.
+    """
+    fields = ("rule", "hook", "ptr", "op")
     docs = _docs(spark, base_dir, "app.audit")
-    d, v = F.col("doc"), F.col("value")
-    return docs.select("file_name", "line_no",
-                       *[render_field(bson.get(d, f), v, f).alias(f"{f}_json") for f in ("rule", "hook", "ptr", "op")])
+    typed = docs.select("file_name", "line_no", "value",
+                        *[bson.col(bson.get("doc", f)).alias(f"{f}_x") for f in fields])
+    typed = typed.select("*", *[bson.col(bson.bson_type(f"{f}_x")).alias(f"{f}_t") for f in fields])
+    rendered = typed.select("*", *[shape.top_level_container_text(
+        F.when(bson.col(bson.in_list(f"{f}_t", bson.CONTAINER_TYPES)), F.col("value")), f).alias(f"{f}_c")
+        for f in fields])
+    return rendered.select("file_name", "line_no", *[bson.col(
+        f"CASE WHEN {f}_t IN ('absent', 'null') THEN CAST(NULL AS string) "
+        f"WHEN {bson.in_list(f + '_t', bson.CONTAINER_TYPES)} THEN {f}_c "
+        f"ELSE {bson.render_scalar_json(f + '_x', f + '_t')} END").alias(f"{f}_json") for f in fields])

@@ -1,8 +1,8 @@
 """Shaping schemaless documents to a declared Spark schema.
 
-The declared schema is walked once on the driver and turned into one built-in
-column expression per field; the same expressions serve batch and streaming
-input.  Each field yields a converted value plus two checks:
+The declared schema is walked once on the driver and turned into SQL expressions,
+one per declared field; the same expressions serve batch and streaming input.
+Each field yields a converted value plus two checks:
 
 * ``bad``: the stored types of values whose type is not legal for the declared
   type (elements of arrays and map values included), as an array of names;
@@ -15,6 +15,11 @@ bigint, float, double and decimal from Int32, Int64, Double or a finite
 Decimal128; timestamp and date from DateTime; binary from Binary; struct from a
 document or the matching special type; map from a document; array from an array;
 void from null.  Null and absent are always legal.
+
+The work is laid out in projections so that each piece is computed once per
+value: first the VARIANT at every struct path and its schema string, then the
+stored type, then element-wise conversions of arrays and maps, then the typed
+values and checks.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.functions import bson
+from driftwood.functions.bson import lit
 
 # Struct shapes that hold the special BSON types, as sets of (field, type).
 SPECIAL_SHAPES = {
@@ -42,17 +48,29 @@ SPECIAL_SHAPES = {
     "undefined": {("undefined", "boolean")},
 }
 
-
-
-def _empty() -> Column:
-    return F.array().cast("array<string>")
+EMPTY = "CAST(array() AS array<string>)"
 
 
 @dataclass
 class Converted:
-    value: Column
-    bad: Column       # array<string> of stored types that are illegal here
-    overflow: Column  # boolean
+    value: str     # SQL of the typed value
+    bad: str       # SQL of array<string>: stored types that are illegal here
+    overflow: str  # SQL of boolean
+
+
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_type(dtype: T.DataType) -> str:
+    """DDL of a type with quoted struct field names."""
+    if isinstance(dtype, T.StructType):
+        return "struct<" + ",".join(f"{quote(f.name)}:{sql_type(f.dataType)}" for f in dtype.fields) + ">"
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{sql_type(dtype.elementType)}>"
+    if isinstance(dtype, T.MapType):
+        return f"map<{sql_type(dtype.keyType)},{sql_type(dtype.valueType)}>"
+    return dtype.simpleString()
 
 
 def special_shape_of(st: T.StructType) -> str | None:
@@ -63,41 +81,41 @@ def special_shape_of(st: T.StructType) -> str | None:
     return None
 
 
-def _special_values(x: Column, kind: str, scope_text: Column | None) -> dict[str, Column]:
+def _special_values(x: str, kind: str) -> dict[str, str]:
     """Field values of a special BSON value, by struct field name."""
     if kind == "binary":
         return {"subType": bson.binary_subtype_byte(x), "data": bson.binary_bytes(x)}
     if kind == "db_pointer":
-        return {"ref": F.try_variant_get(x, '$["$dbPointer"]["$ref"]', "string"),
-                "oid": F.lower(F.try_variant_get(x, '$["$dbPointer"]["$id"]["$oid"]', "string"))}
+        return {"ref": f"""try_variant_get({x}, '$["$dbPointer"]["$ref"]', 'string')""",
+                "oid": f"""lower(try_variant_get({x}, '$["$dbPointer"]["$id"]["$oid"]', 'string'))"""}
     if kind == "javascript":
         return {"code": bson.wrapped_text(x, "$code")}
     if kind == "javascript_with_scope":
-        return {"code": bson.wrapped_text(x, "$code"), "scope": scope_text}
+        return {"code": bson.wrapped_text(x, "$code"), "scope": relaxed_scope_text(x)}
     if kind == "max_key":
-        return {"maxKey": F.lit(1)}
+        return {"maxKey": "1"}
     if kind == "min_key":
-        return {"minKey": F.lit(1)}
+        return {"minKey": "1"}
     if kind == "object_id":
         return {"oid": bson.oid_hex(x)}
     if kind == "regular_expression":
-        return {"regex": F.try_variant_get(x, '$["$regularExpression"]["pattern"]', "string"),
-                "options": F.try_variant_get(x, '$["$regularExpression"]["options"]', "string")}
+        return {"regex": f"""try_variant_get({x}, '$["$regularExpression"]["pattern"]', 'string')""",
+                "options": f"""try_variant_get({x}, '$["$regularExpression"]["options"]', 'string')"""}
     if kind == "symbol":
         return {"symbol": bson.wrapped_text(x, "$symbol")}
     if kind == "timestamp":
         t, i = bson.timestamp_parts(x)
-        return {"time": t.cast("int"), "inc": i.cast("int")}
+        return {"time": f"CAST({t} AS int)", "inc": f"CAST({i} AS int)"}
     if kind == "undefined":
-        return {"undefined": F.lit(True)}
+        return {"undefined": "true"}
     raise ValueError(kind)
 
 
-def relaxed_scope_text(x: Column) -> Column:
+def relaxed_scope_text(x: str) -> str:
     """The scope of code-with-scope as relaxed JSON (Int32 and Int64 as bare numbers)."""
-    scope_json = F.to_json(bson.get(x, "$scope"))
-    bare = F.regexp_replace(scope_json, r'\{"\$number(?:Int|Long)":"(-?[0-9]+)"\}', "$1")
-    bare = F.regexp_replace(bare, r'\{"\$numberDouble":"(-?[0-9][0-9.eE+-]*)"\}', "$1")
+    scope_json = f"to_json({bson.get(x, '$scope')})"
+    bare = f"regexp_replace({scope_json}, {lit(r'[{]\"[$]number(?:Int|Long)\":\"(-?[0-9]+)\"[}]')}, '$1')"
+    bare = f"regexp_replace({bare}, {lit(r'[{]\"[$]numberDouble\":\"(-?[0-9][0-9.eE+-]*)\"[}]')}, '$1')"
     return bson.spaced_json(bare)
 
 
@@ -110,90 +128,86 @@ def struct_paths(dtype: T.DataType, prefix: tuple = ()) -> list[tuple[tuple, T.D
     return out
 
 
-def layer_values(base: Column, paths) -> list[Column]:
-    """First layer: the VARIANT at every path, and its schema string (computed once)."""
+def layer_values(base: str, paths, root: tuple = ()) -> list[tuple[str, str]]:
+    """First layer: (name, SQL) of the VARIANT at every path and of its schema string."""
     cols = []
     for i, (p, _) in enumerate(paths):
-        x = base if not p else bson.get(base, *p)
-        cols += [x.alias(f"x{i}"), F.schema_of_variant(x).alias(f"s{i}")]
+        rel = p[len(root):]
+        x = base if not rel else bson.get(base, *rel)
+        cols += [(f"_dw_x{i}", x), (f"_dw_s{i}", f"schema_of_variant({x})")]
     return cols
 
 
-def layer_types(ref, paths) -> list[Column]:
+def layer_types(ref, paths) -> list[tuple[str, str]]:
     """Second layer: the stored type at every path, from references to the first layer."""
     cols = []
     for i, _ in enumerate(paths):
-        cols += [ref(f"x{i}").alias(f"x{i}"), bson.bson_type(ref(f"x{i}"), ref(f"s{i}")).alias(f"t{i}")]
+        cols += [(f"_dw_x{i}", ref(f"_dw_x{i}")),
+                 (f"_dw_t{i}", bson.bson_type(ref(f"_dw_x{i}"), ref(f"_dw_s{i}")))]
     return cols
 
 
 def _refs(ref, paths) -> dict:
-    return {p: (ref(f"x{i}"), ref(f"t{i}")) for i, (p, _) in enumerate(paths)}
-
-
-def _in_lambda(elements: Column, dtype: T.DataType, over_map: bool = False) -> Column:
-    """Convert every element of an array (or value of a map) of VARIANTs, layer by layer.
-
-    Returns the array (or map) of struct(v, b, o).
-    """
-    paths = struct_paths(dtype)
-    if over_map:
-        a = F.transform_values(elements, lambda k, e: F.struct(*layer_values(e, paths)))
-        b = F.transform_values(a, lambda k, r: F.struct(*layer_types(lambda n: r[n], paths)))
-        return F.transform_values(b, lambda k, r: F.struct(*_packed(_convert((), dtype, _refs(lambda n: r[n], paths)))))
-    a = F.transform(elements, lambda e: F.struct(*layer_values(e, paths)))
-    b = F.transform(a, lambda r: F.struct(*layer_types(lambda n: r[n], paths)))
-    return F.transform(b, lambda r: F.struct(*_packed(_convert((), dtype, _refs(lambda n: r[n], paths)))))
-
-
-def container_elements(x: Column, dtype: T.DataType) -> Column:
-    """Element-wise conversion of an array (or map) value: array (or map) of struct(v, b, o)."""
-    if isinstance(dtype, T.MapType):
-        return _in_lambda(F.try_variant_get(x, "$", "map<string,variant>"), dtype.valueType, True)
-    return _in_lambda(F.try_variant_get(x, "$", "array<variant>"), dtype.elementType)
+    return {p: (ref(f"_dw_x{i}"), ref(f"_dw_t{i}")) for i, (p, _) in enumerate(paths)}
 
 
-def with_converted(df: DataFrame, name: str, x: Column, dtype: T.DataType) -> tuple[DataFrame, Converted]:
-    """Adds column ``name`` holding the conversion of ``x``; returns the frame and references to it.
+def _struct(pairs) -> str:
+    return "named_struct(" + ", ".join(f"{lit(n)}, {v}" for n, v in pairs) + ")"
 
-    The conversion is projected once and read three times (value, bad types,
-    overflow) through the column, rather than rebuilt for each.
-    """
-    out = df.withColumn(name, _in_lambda(F.array(x), dtype)[0])
-    return out, Converted(F.col(name)["v"], F.col(name)["b"], F.col(name)["o"])
 
+def _cast(value: str, dtype: T.DataType) -> str:
+    return "NULL" if isinstance(dtype, T.NullType) else f"CAST({value} AS {sql_type(dtype)})"
 
-def convert(x: Column, dtype: T.DataType) -> Converted:
-    """Convert one stored value (VARIANT, null when absent) to ``dtype``.
 
-    Self-contained: the layers are bound inside a one-element array so that each
-    stored type is computed once.
-    """
-    packed = _in_lambda(F.array(x), dtype)[0]
-    return Converted(packed["v"], packed["b"], packed["o"])
+def _packed(c: Converted, dtype: T.DataType) -> str:
+    return _struct([("v", _cast(c.value, dtype)), ("b", c.bad), ("o", c.overflow)])
 
 
-def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column | None = None,
-             containers: dict | None = None) -> Converted:
+def container_elements(x: str, dtype: T.DataType, depth: int = 0) -> str:
+    """Element-wise conversion of an array (or map) value: array (or map) of struct(v, b, o)."""
+    is_map = isinstance(dtype, T.MapType)
+    inner = dtype.valueType if is_map else dtype.elementType
+    paths = struct_paths(inner)
+    e, r, k = f"_dw_e{depth}", f"_dw_r{depth}", f"_dw_k{depth}"
+
+    def field(name: str) -> str:
+        return f"{r}.{name}"
+
+    values = _struct(layer_values(e, paths))
+    types = _struct(layer_types(field, paths))
+    packed = _packed(_convert((), inner, _refs(field, paths), depth=depth + 1), inner)
+    if is_map:
+        src = f"try_variant_get({x}, '$', 'map<string,variant>')"
+        a = f"transform_values({src}, ({k}, {e}) -> {values})"
+        b = f"transform_values({a}, ({k}, {r}) -> {types})"
+        return f"transform_values({b}, ({k}, {r}) -> {packed})"
+    src = f"try_variant_get({x}, '$', 'array<variant>')"
+    a = f"transform({src}, {e} -> {values})"
+    b = f"transform({a}, {r} -> {types})"
+    return f"transform({b}, {r} -> {packed})"
+
+
+def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: str | None = None,
+             containers: dict | None = None, depth: int = 0) -> Converted:
     """Convert the value at ``path``; ``refs`` maps paths to (VARIANT, stored type) references.
 
     ``containers`` maps array and map paths to references of their already
     converted elements, so each element conversion is built once.
     """
     x, t = refs[path]
-    missing = t.isin("absent", "null")
-    ok_none = F.lit(False)
+    missing = f"{t} IN ('absent', 'null')"
 
-    def result(value: Column, legal: Column, overflow: Column = ok_none) -> Converted:
-        bad = F.when(missing | legal, _empty()).otherwise(F.array(t))
-        return Converted(F.when(~missing & legal, value), bad, F.coalesce(~missing & legal & overflow, F.lit(False)))
+    def result(value: str, legal: str, overflow: str = "false") -> Converted:
+        return Converted(f"CASE WHEN NOT {missing} AND ({legal}) THEN {value} END",
+                         f"CASE WHEN {missing} OR ({legal}) THEN {EMPTY} ELSE array({t}) END",
+                         f"coalesce(NOT {missing} AND ({legal}) AND ({overflow}), false)")
 
-    numeric_legal = t.isin("int32", "int64", "double") | ((t == "decimal128") & bson.decimal_is_finite(x))
+    numeric_legal = f"({t} IN ('int32', 'int64', 'double') OR ({t} = 'decimal128' AND {bson.decimal_is_finite(x)}))"
 
     if isinstance(dtype, T.StringType):
-        return result(bson.string_rule(x, t, container_text), F.lit(True))
+        return result(bson.string_rule(x, t, container_text), "true")
     if isinstance(dtype, T.BooleanType):
-        return result(F.try_variant_get(x, "$", "boolean"), t == "boolean")
+        return result(f"try_variant_get({x}, '$', 'boolean')", f"{t} = 'boolean'")
     if isinstance(dtype, T.ByteType):
         return result(bson.as_byte(x, t), numeric_legal)
     if isinstance(dtype, T.ShortType):
@@ -205,70 +219,62 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: Column
     if isinstance(dtype, T.DoubleType):
         return result(bson.double_value(x, t), numeric_legal)
     if isinstance(dtype, T.FloatType):
-        return result(bson.double_value(x, t).cast("float"), numeric_legal)
+        return result(f"CAST({bson.double_value(x, t)} AS float)", numeric_legal)
     if isinstance(dtype, T.DecimalType):
         v = bson.exact_decimal(x, t, dtype.precision, dtype.scale)
-        return result(v, numeric_legal, v.isNull())
+        return result(v, numeric_legal, f"({v}) IS NULL")
     if isinstance(dtype, T.TimestampType):
-        return result(F.timestamp_millis(bson.date_millis(x)), t == "date_time")
+        return result(f"timestamp_millis({bson.date_millis(x)})", f"{t} = 'date_time'")
     if isinstance(dtype, T.DateType):
-        return result(bson.utc_day(bson.date_millis(x)), t == "date_time")
+        return result(bson.utc_day(bson.date_millis(x)), f"{t} = 'date_time'")
     if isinstance(dtype, T.BinaryType):
-        return result(bson.binary_bytes(x), t == "binary")
+        return result(bson.binary_bytes(x), f"{t} = 'binary'")
     if isinstance(dtype, T.NullType):
-        return result(F.lit(None), F.lit(False))
+        return result("NULL", "false")
     if isinstance(dtype, (T.ArrayType, T.MapType)):
         is_map = isinstance(dtype, T.MapType)
-        legal = t == ("document" if is_map else "array")
-        if containers and path in containers:
-            inner = containers[path]
-        elif is_map:
-            inner = container_elements(x, dtype)
-        else:
-            inner = container_elements(x, dtype)
+        legal = f"{t} = {lit('document' if is_map else 'array')}"
+        inner = containers[path] if containers and path in containers else container_elements(x, dtype, depth)
         if is_map:
-            value = F.transform_values(inner, lambda k, s: s["v"])
-            packed = F.map_values(inner)
+            value = f"transform_values({inner}, (_dw_k, _dw_p) -> _dw_p.v)"
+            packed = f"map_values({inner})"
         else:
-            value = F.transform(inner, lambda s: s["v"])
+            value = f"transform({inner}, _dw_p -> _dw_p.v)"
             packed = inner
-        bad = F.flatten(F.transform(packed, lambda s: s["b"]))
-        over = F.exists(packed, lambda s: s["o"])
-        return Converted(F.when(~missing & legal, value),
-                         F.when(missing, _empty()).when(legal, bad).otherwise(F.array(t)),
-                         F.coalesce(F.when(legal, over), F.lit(False)))
+        bad = f"flatten(transform({packed}, _dw_p -> _dw_p.b))"
+        over = f"exists({packed}, _dw_p -> _dw_p.o)"
+        return Converted(f"CASE WHEN NOT {missing} AND {legal} THEN {value} END",
+                         f"CASE WHEN {missing} THEN {EMPTY} WHEN {legal} THEN {bad} ELSE array({t}) END",
+                         f"coalesce(CASE WHEN {legal} THEN {over} END, false)")
     if isinstance(dtype, T.StructType):
-        children = [(f, _convert(path + (f.name,), f.dataType, refs, None, containers)) for f in dtype.fields]
-        doc_value = F.struct(*[c.value.cast(f.dataType).alias(f.name) for f, c in children])
-        doc_bad = F.concat(_empty(), *[c.bad for _, c in children]) if children else _empty()
-        doc_over = F.lit(False)
-        for _, c in children:
-            doc_over = doc_over | c.overflow
+        children = [(f, _convert(path + (f.name,), f.dataType, refs, None, containers, depth)) for f in dtype.fields]
+        doc_value = _struct([(f.name, _cast(c.value, f.dataType)) for f, c in children])
+        doc_bad = f"concat({EMPTY}, {', '.join(c.bad for _, c in children)})" if children else EMPTY
+        doc_over = " OR ".join(f"({c.overflow})" for _, c in children) or "false"
         kind = special_shape_of(dtype)
-        value = F.when(t == "document", doc_value)
-        legal = t == "document"
+        branches = f"WHEN {t} = 'document' THEN {doc_value} "
+        legal = f"{t} = 'document'"
         if kind is not None:
-            scope = relaxed_scope_text(x) if kind == "javascript_with_scope" else None
-            vals = _special_values(x, kind, scope)
-            special_value = F.struct(*[vals[f.name].cast(f.dataType).alias(f.name) for f in dtype.fields])
-            value = value.when(t == kind, special_value)
-            legal = legal | (t == kind)
-        return Converted(F.when(~missing, value),
-                         F.when(missing, _empty()).when(t == "document", doc_bad)
-                         .when(legal, _empty()).otherwise(F.array(t)),
-                         F.coalesce(F.when(t == "document", doc_over), F.lit(False)))
+            vals = _special_values(x, kind)
+            special = _struct([(f.name, _cast(vals[f.name], f.dataType)) for f in dtype.fields])
+            branches += f"WHEN {t} = {lit(kind)} THEN {special} "
+            legal = f"({legal} OR {t} = {lit(kind)})"
+        return Converted(f"CASE WHEN NOT {missing} THEN CASE {branches}END END",
+                         f"CASE WHEN {missing} THEN {EMPTY} WHEN {t} = 'document' THEN {doc_bad} "
+                         f"WHEN {legal} THEN {EMPTY} ELSE array({t}) END",
+                         f"coalesce(CASE WHEN {t} = 'document' THEN {doc_over} END, false)")
     raise ValueError(f"no conversion to {dtype.simpleString()}")
 
 
-def _packed(c: Converted) -> list[Column]:
-    return [c.value.alias("v"), c.bad.alias("b"), c.overflow.alias("o")]
-
-
 def top_level_container_text(raw_value: Column, name: str) -> Column:
     """A top-level container field rendered from raw text, in stored key order."""
     from driftwood.functions.render import render_json
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return render_json(F.get_json_object(bson.trimmed(raw_value), f"$['{escaped}']"))
+    return render_json(F.get_json_object(raw_value, f"$['{escaped}']"))
+
+
+def _select(df: DataFrame, carry: list[str], pairs) -> DataFrame:
+    return df.select(*[F.col(quote(c)) for c in carry], *[F.expr(sql).alias(name) for name, sql in pairs])
 
 
 def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None = None,
@@ -277,40 +283,40 @@ def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None =
 
     Returns ``keep`` columns, one typed column per declared field (schema order),
     ``_converts`` (every field converts) and ``_problems`` (array of
-    struct(field_name, stored_types, overflow) for the fields that fail).  The
-    per-path VARIANTs and stored types are projected first, so each is computed
-    once per line; string fields holding documents or arrays are rendered from
-    the raw ``value`` in stored key order when ``keep_key_order``.
+    struct(field_name, stored_types, overflow) for the fields that fail).  String
+    fields holding documents or arrays are rendered from the raw ``value`` in
+    stored key order when ``keep_key_order``.
     """
     keep = list(keep or [])
     carry = list(dict.fromkeys(keep + (["value"] if keep_key_order else [])))
     paths = []
     for f in schema.fields:
         paths += struct_paths(f.dataType, (f.name,))
-    first = docs.select(*carry, *layer_values(F.col("doc"), paths))
-    second = first.select(*carry, *layer_types(F.col, paths))
-    refs = _refs(F.col, paths)
-    container_cols = {}
+    first = _select(docs, carry, layer_values("doc", paths))
+    second = _select(first, carry, layer_types(quote, paths))
+    refs = _refs(quote, paths)
+
+    extra, containers, texts = [], {}, {}
     for i, (p, dt) in enumerate(paths):
         if isinstance(dt, (T.ArrayType, T.MapType)):
-            container_cols[p] = (f"c{i}", container_elements(refs[p][0], dt))
-    if container_cols:
-        second = second.select("*", *[c.alias(n) for n, c in container_cols.values()])
-    containers = {p: F.col(n) for p, (n, _) in container_cols.items()}
-    values, problems = [], []
+            extra.append((f"_dw_c{i}", container_elements(refs[p][0], dt)))
+            containers[p] = f"_dw_c{i}"
     for f in schema.fields:
-        container = None
         if keep_key_order and isinstance(f.dataType, T.StringType):
-            _, t = refs[(f.name,)]
-            container = top_level_container_text(
-                F.when(t.isin("document", "array", "javascript_with_scope"), F.col("value")), f.name)
-        c = _convert((f.name,), f.dataType, refs, container, containers)
-        values.append(c.value.cast(f.dataType).alias(f.name))
-        problems.append(F.struct(F.lit(f.name).alias("field_name"), c.bad.alias("stored_types"),
-                                 c.overflow.alias("overflow")))
-    failing = F.filter(F.array(*problems), lambda p: (F.size(p["stored_types"]) > 0) | p["overflow"])
-    third = second.select(*keep, *values, failing.alias("_problems"))
-    return third.withColumn("_converts", F.size("_problems") == 0)
+            texts[f.name] = f"_dw_j{len(texts)}"
+    third = second.select("*", *[F.expr(sql).alias(n) for n, sql in extra], *[
+        top_level_container_text(
+            F.when(bson.col(bson.in_list(refs[(name,)][1], bson.CONTAINER_TYPES)), F.col("value")), name).alias(col)
+        for name, col in texts.items()])
+
+    values, problems = [], []
+    for f in schema.fields:
+        c = _convert((f.name,), f.dataType, refs, texts.get(f.name), containers)
+        values.append(F.expr(_cast(c.value, f.dataType)).alias(f.name))
+        problems.append(_struct([("field_name", lit(f.name)), ("stored_types", c.bad), ("overflow", c.overflow)]))
+    failing = f"filter(array({', '.join(problems)}), _dw_q -> size(_dw_q.stored_types) > 0 OR _dw_q.overflow)"
+    out = third.select(*[F.col(quote(c)) for c in keep], *values, F.expr(failing).alias("_problems"))
+    return out.withColumn("_converts", F.expr("size(_problems) = 0"))
 
 
 def rows_where(df: DataFrame, flag: str) -> DataFrame:
@@ -320,7 +326,8 @@ def rows_where(df: DataFrame, flag: str) -> DataFrame:
     pushed below the projections that compute the flag, with the whole
     conversion copied into its condition.
     """
-    return df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+    return df.select("*", F.expr(f"explode(CASE WHEN {quote(flag)} THEN array(true) END)").alias("_kept")).drop(
+        "_kept")
 
 
 def explode_converted(array_or_map: str, position: bool = False) -> Column:
@@ -329,6 +336,5 @@ def explode_converted(array_or_map: str, position: bool = False) -> Column:
     The input is wrapped in an expression: on a bare column Spark infers a
     non-empty filter and pushes it below the conversion, copying it there.
     """
-    c = F.col(array_or_map)
-    wrapped = F.when(c.isNotNull(), c)
-    return F.posexplode(wrapped) if position else F.explode(wrapped)
+    c = quote(array_or_map)
+    return F.expr(f"{'posexplode' if position else 'explode'}(CASE WHEN {c} IS NOT NULL THEN {c} END)")

@@ -39,7 +39,7 @@ def line_keys(rows: DataFrame) -> DataFrame:
 
 def with_document(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``doc``: the parsed VARIANT of readable lines, null for the others."""
-    return lines.withColumn("doc", bson.parse_document(F.col(value)))
+    return lines.withColumn("doc", bson.col(bson.parse_document(value)))
 
 
 def readable_documents(rows: DataFrame, namespaces: list[str] | None = None) -> DataFrame:
@@ -58,11 +58,11 @@ def only_readable(docs: DataFrame) -> DataFrame:
     would be pushed below its projection, and every line would be parsed twice.
     """
     flagged = docs.withColumn("_readable", F.col("doc").isNotNull())
-    return (flagged.select("*", F.explode(F.when(F.col("_readable"), F.array(F.lit(True)))).alias("_kept"))
+    return (flagged.select("*", F.expr("explode(CASE WHEN _readable THEN array(true) END)").alias("_kept"))
             .drop("_kept", "_readable"))
 
 
-def unreadable_reason(value: Column) -> Column:
+def unreadable_reason(value: str = "value") -> Column:
     """Why a line is not a readable document, or null when it is readable.
 
     Repeated keys are told apart from malformed text by a parser that accepts
@@ -70,13 +70,9 @@ def unreadable_reason(value: Column) -> Column:
     reported as 'duplicate_key'.
     """
     t = bson.trimmed(value)
-    parsed = F.try_parse_json(t)
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(t == "", F.lit("empty"))
-        .when(parsed.isNotNull() & t.startswith("{"), F.lit(None).cast("string"))
-        .when(parsed.isNotNull(), F.lit("not_object"))
-        .when(F.get_json_object(t, "$").isNotNull() & t.startswith("{") & t.endswith("}"),
-              F.lit("duplicate_key"))
-        .otherwise(F.lit("not_json"))
-    )
+    return bson.col(
+        f"CASE WHEN {value} IS NULL THEN 'null' WHEN {t} = '' THEN 'empty' "
+        f"WHEN try_parse_json({t}) IS NOT NULL AND startswith({t}, '{{') THEN CAST(NULL AS string) "
+        f"WHEN try_parse_json({t}) IS NOT NULL THEN 'not_object' "
+        f"WHEN get_json_object({t}, '$') IS NOT NULL AND startswith({t}, '{{') AND endswith({t}, '}}') "
+        f"THEN 'duplicate_key' ELSE 'not_json' END")

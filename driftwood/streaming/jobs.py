@@ -71,7 +71,7 @@ def sync_collection_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def sync_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """app.events synced under events_v1, then daily counts and value totals by event type."""
     target, _, _ = synced_table(spark, base_dir, "app.events", "events_v1", "lake.events")
-    return (target.groupBy(bson.utc_date(F.col("at")).alias("event_day"), F.col("type").alias("event_type"))
+    return (target.groupBy(bson.col(bson.utc_date("at")).alias("event_day"), F.col("type").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.sum("value").alias("total_value")))
 
 
@@ -103,7 +103,7 @@ def resume_sync_after_restart(spark: SparkSession, base_dir: str, cut=None) -> D
         def write(lines: DataFrame, batch_id: int) -> None:
             doc = with_document(lines).select(
                 F.lit(n).alias("run"), "file_name", "line_no",
-                bson.oid_hex(bson.get(F.col("doc"), "_id")).alias("oid"))
+                bson.col(bson.oid_hex(bson.get("doc", "_id"))).alias("oid"))
             doc.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
         ingest(spark, landing, checkpoint, write, ["iot.readings"])
 
@@ -126,13 +126,15 @@ def ingest_lines(spark: SparkSession, base_dir: str, namespaces: list[str] | Non
 
 def _reading_fields(lines: DataFrame) -> DataFrame:
     docs = only_readable(with_document(lines))
-    device, ts, temp = (bson.get(F.col("doc"), k) for k in ("device", "ts", "temp"))
-    tt = bson.bson_type(temp)
-    return (docs.where(bson.is_type(device, "string") & bson.is_type(ts, "date_time"))
-            .select("file_name", "line_no", bson.string_value(device).alias("device"),
-                    F.timestamp_millis(bson.date_millis(ts)).alias("ts"),
-                    bson.double_value(temp, tt).alias("temp"),
-                    bson.oid_hex(bson.get(F.col("doc"), "_id")).alias("oid")))
+    device, ts = bson.get("doc", "device"), bson.get("doc", "ts")
+    kept = docs.where(bson.col(f"{bson.is_type(device, 'string')} AND {bson.is_type(ts, 'date_time')}"))
+    typed = kept.select("file_name", "line_no", bson.col(bson.string_value(device)).alias("device"),
+                        bson.col(f"timestamp_millis({bson.date_millis(ts)})").alias("ts"),
+                        bson.col(bson.get("doc", "temp")).alias("temp_x"),
+                        bson.col(bson.oid_hex(bson.get("doc", "_id"))).alias("oid"))
+    typed = typed.withColumn("temp_t", bson.col(bson.bson_type("temp_x")))
+    return typed.select("file_name", "line_no", "device", "ts",
+                        bson.col(bson.double_value("temp_x", "temp_t")).alias("temp"), "oid")
 
 
 def device_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,9 +175,9 @@ def stored_type_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     root, lines_root = ingest_lines(spark, base_dir, None, "stored_type_drift_by_day")
     out, checkpoint = stateful.output_dirs(root, "drift")
     docs = only_readable(with_document(stateful.read_lines_stream(spark, lines_root)))
-    entries = docs.select("ns", bson.utc_date(F.col("first_landed_at")).alias("land_day"),
-                          F.explode(F.try_variant_get(F.col("doc"), "$", "map<string,variant>")).alias("field_name", "x"))
-    counts = (entries.groupBy("ns", "land_day", "field_name", bson.bson_type(F.col("x")).alias("stored_type"))
+    entries = docs.select("ns", bson.col(bson.utc_date("first_landed_at")).alias("land_day"),
+                          bson.col("explode(try_variant_get(doc, '$', 'map<string,variant>'))").alias("field_name", "x"))
+    counts = (entries.groupBy("ns", "land_day", "field_name", bson.col(bson.bson_type("x")).alias("stored_type"))
               .agg(F.count(F.lit(1)).alias("n_values")))
     stateful.run_update_query(counts, out, checkpoint)
     return stateful.current_rows(spark, out, ["ns", "land_day", "field_name", "stored_type"],
@@ -190,9 +192,9 @@ def enrich_readings_with_devices(spark: SparkSession, base_dir: str) -> DataFram
     out = os.path.join(root, "enriched")
     lines = stateful.read_lines_stream(spark, lines_root)
     docs = only_readable(with_document(lines))
-    device = bson.get(F.col("doc"), "device")
-    r = docs.select("file_name", "line_no", F.when(bson.is_type(device, "string"), bson.string_value(device))
-                    .alias("device"))
+    device = bson.get("doc", "device")
+    r = docs.select("file_name", "line_no", bson.col(
+        f"CASE WHEN {bson.is_type(device, 'string')} THEN {bson.string_value(device)} END").alias("device"))
     joined = r.join(devices.withColumnRenamed("_id", "device"), "device", "left").select(
         "file_name", "line_no", "device", "model", "site")
     query = (joined.writeStream.format("parquet").option("path", out)
@@ -241,11 +243,14 @@ def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 3
     """
     _, lines_root = ingest_lines(spark, base_dir, ["app.events"], "user_event_sessions")
     docs = only_readable(with_document(spark.read.parquet(lines_root)))
-    user, at, typ = (bson.get(F.col("doc"), k) for k in ("user", "at", "type"))
-    ut = bson.bson_type(user)
-    ev = (docs.where(ut.isin("int32", "int64") & bson.is_type(at, "date_time"))
-          .select(bson.integer_value(user, ut).alias("user_id"), bson.date_millis(at).alias("ms"),
-                  F.when(bson.is_type(typ, "string"), bson.string_value(typ)).alias("type")))
+    user, at, typ = (bson.get("doc", k) for k in ("user", "at", "type"))
+    typed = docs.select(bson.col(user).alias("user_x"), bson.col(bson.bson_type(user)).alias("user_t"),
+                        bson.col(bson.is_type(at, "date_time")).alias("at_ok"),
+                        bson.col(bson.date_millis(at)).alias("ms"),
+                        bson.col(f"CASE WHEN {bson.is_type(typ, 'string')} THEN {bson.string_value(typ)} END")
+                        .alias("type"))
+    ev = (typed.where(bson.col("user_t IN ('int32', 'int64') AND at_ok"))
+          .select(bson.col(bson.integer_value("user_x")).alias("user_id"), "ms", "type"))
     return sessionize(ev, gap_minutes * 60_000)
 
 
@@ -278,5 +283,5 @@ def daily_totals(table: DataFrame, ts: str, kind: str, value: str) -> DataFrame:
     """Per (UTC day of ``ts``, ``kind``): rows and the exact sum of ``value`` rounded
     half-up to cents, as a double (null when every value is null)."""
     cents = F.col(value).try_cast("decimal(18,2)")
-    return (table.groupBy(bson.utc_date(F.col(ts)).alias("event_day"), F.col(kind).alias("event_type"))
+    return (table.groupBy(bson.col(bson.utc_date(ts)).alias("event_day"), F.col(kind).alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.sum(cents).cast("double").alias("total_value")))

@@ -14,7 +14,7 @@ from driftwood.operators.shape import rows_where, shape_frame
 def _values(spark, raw_values, dtype, keep_key_order=False):
     """Shape {"f": raw} documents to a one-field schema; returns [(value, converts, problems)]."""
     rows = [(i, '{"f":' + raw + "}" if raw is not None else "{}") for i, raw in enumerate(raw_values)]
-    df = spark.createDataFrame(rows, "i int, value string").withColumn("doc", bson.parse_document(F.col("value")))
+    df = spark.createDataFrame(rows, "i int, value string").withColumn("doc", bson.col(bson.parse_document("value")))
     schema = T.StructType([T.StructField("f", dtype)])
     out = shape_frame(df, schema, ["i"], keep_key_order).orderBy("i").collect()
     return [(r["f"], r["_converts"], [p["stored_types"] for p in r["_problems"]]) for r in out]
@@ -103,7 +103,7 @@ def test_unreadable_lines_and_generator_filter(spark):
     # Broken lines made up for the test.
     rows = [(None,), ("   ",), ('{"a":1',), ("[1,2]",), ('{"a":1,"a":2}',), (' {"a":1}\r',)]
     df = spark.createDataFrame(rows, "value string")
-    got = [r[0] for r in df.select(unreadable_reason(F.col("value"))).collect()]
+    got = [r[0] for r in df.select(unreadable_reason("value")).collect()]
     assert got == ["null", "empty", "not_json", "not_object", "duplicate_key", None]
     flagged = spark.createDataFrame([(1, True), (2, False), (3, None)], "i int, ok boolean")
     assert [r["i"] for r in rows_where(flagged, "ok").collect()] == [1]
