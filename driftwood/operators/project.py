@@ -100,8 +100,8 @@ def violations(docs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFr
 
 
 def declared_type_lookup(schema: T.StructType):
-    """Column function: the declared type text of a field name."""
-    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+    """Column function: the declared type text of a field name, as the user wrote it."""
+    declared = {f.name: (f.metadata or {}).get("type_ddl", f.dataType.simpleString()) for f in schema.fields}
     ddl = F.create_map(*[F.lit(x) for kv in declared.items() for x in kv])
     return lambda name_col: ddl[name_col]
 

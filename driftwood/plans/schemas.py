@@ -223,5 +223,5 @@ def load_schema(spark: SparkSession, base_dir: str, schema_name: str) -> T.Struc
         if r["field_name"] in seen:
             raise ValueError(f"schema {schema_name!r}: duplicate field {r['field_name']!r}")
         seen.add(r["field_name"])
-        fields.append(T.StructField(r["field_name"], dtype, bool(r["nullable"])))
+        fields.append(T.StructField(r["field_name"], dtype, bool(r["nullable"]), {"type_ddl": r["type_ddl"]}))
     return T.StructType(fields)
