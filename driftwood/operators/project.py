@@ -117,16 +117,18 @@ def validate_types(spark: SparkSession, base_dir: str, ns: str = "iot.readings",
 
 
 def read_strict(docs: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
-    """Strict reading: fails on the first value that does not fit, naming the stored
-    type, the declared type and the value."""
+    """Strict reading: fails on the first value that does not fit, with a message
+    naming its stored type, the declared type and the value."""
     keep = keep or []
-    declared = declared_type_lookup(schema)
     shaped = shape.shape_frame(docs, schema, keep + ["doc"], keep_key_order=False)
-    first = F.col("_problems")[0]
-    message = F.concat(F.lit("Cannot cast "), F.coalesce(first["stored_types"][0], F.lit("number")),
-                       F.lit(" into a "), declared(first["field_name"]), F.lit(" (field: "), first["field_name"],
-                       F.lit(", value: "), F.to_json(F.col("doc")), F.lit(")"))
-    checked = F.when(F.col("_converts"), F.lit(True)).otherwise(F.raise_error(message))
+    first = "_problems[0]"
+    declared = " ".join(f"WHEN {bson.lit(f.name)} THEN {bson.lit((f.metadata or {}).get('type_ddl', f.dataType.simpleString()))}"
+                        for f in schema.fields)
+    value = " ".join(f"WHEN {bson.lit(f.name)} THEN to_json({bson.get('doc', f.name)})" for f in schema.fields)
+    message = (f"concat('Cannot cast ', coalesce({first}.stored_types[0], 'number'), ' into a ', "
+               f"CASE {first}.field_name {declared} END, ' (field: ', {first}.field_name, ', value: ', "
+               f"coalesce(CASE {first}.field_name {value} END, 'null'), ')')")
+    checked = bson.col(f"CASE WHEN _converts THEN true ELSE raise_error({message}) END")
     return shape.rows_where(shaped.withColumn("_checked", checked), "_checked").select(
         *keep, *[F.col(f"`{f.name}`") for f in schema.fields])
 

@@ -12,7 +12,7 @@ The database client is created from options: ``uri``, ``database``,
 (``package.module:function``) that takes the options and returns an object with
 ``count()``, ``read(start, end)`` (Extended JSON texts in natural order),
 ``replace_by_id(documents)`` and ``insert(documents)``.  Without a factory, the
-MongoDB Python driver is imported on first use.
+`pymongo` driver is imported on first use.
 
 Register with ``spark.dataSource.register(DocumentCollectionSource)`` and use
 format ``document-collection``.
@@ -64,7 +64,7 @@ def check_options(options: dict, needs_schema: bool = False, schema=None) -> dic
 
 
 class _DriverClient:
-    """Client over the MongoDB Python driver, imported lazily."""
+    """Client over the `pymongo` driver, imported lazily."""
 
     def __init__(self, conn: dict):
         try:

@@ -107,3 +107,14 @@ def test_unreadable_lines_and_generator_filter(spark):
     assert got == ["null", "empty", "not_json", "not_object", "duplicate_key", None]
     flagged = spark.createDataFrame([(1, True), (2, False), (3, None)], "i int, ok boolean")
     assert [r["i"] for r in rows_where(flagged, "ok").collect()] == [1]
+
+
+def test_strict_reading_names_types_and_value(spark):
+    from driftwood.operators.project import read_strict
+    # Documents made up for the test.
+    df = spark.createDataFrame([('{"a":{"$numberInt":"1"}}',), ('{"a":"12"}',)], "value string")
+    docs = df.withColumn("doc", bson.col(bson.parse_document("value")))
+    schema = T.StructType([T.StructField("a", T.IntegerType())])
+    assert read_strict(docs.limit(1), schema).collect()[0]["a"] == 1
+    with pytest.raises(Exception, match=r'Cannot cast string into a int \(field: a, value: "12"\)'):
+        read_strict(docs, schema).collect()
