@@ -111,10 +111,12 @@ def test_unreadable_lines_and_generator_filter(spark):
 
 def test_strict_reading_names_types_and_value(spark):
     from driftwood.operators.project import read_strict
-    # Documents made up for the test.
-    df = spark.createDataFrame([('{"a":{"$numberInt":"1"}}',), ('{"a":"12"}',)], "value string")
-    docs = df.withColumn("doc", bson.col(bson.parse_document("value")))
     schema = T.StructType([T.StructField("a", T.IntegerType())])
-    assert read_strict(docs.limit(1), schema).collect()[0]["a"] == 1
+
+    def docs(*values):
+        df = spark.createDataFrame([(v,) for v in values], "value string")
+        return df.withColumn("doc", bson.col(bson.parse_document("value")))
+    # Documents made up for the test.
+    assert read_strict(docs('{"a":{"$numberInt":"1"}}'), schema).collect()[0]["a"] == 1
     with pytest.raises(Exception, match=r'Cannot cast string into a int \(field: a, value: "12"\)'):
-        read_strict(docs, schema).collect()
+        read_strict(docs('{"a":{"$numberInt":"1"}}', '{"a":"12"}'), schema).collect()
