@@ -95,9 +95,6 @@ def get(doc: str, *keys: str) -> str:
     return f"try_variant_get({doc}, {lit(_path(*keys))}, 'variant')"
 
 
-def get_as(doc: str, type_ddl: str, *keys: str) -> str:
-    return f"try_variant_get({doc}, {lit(_path(*keys))}, {lit(type_ddl)})"
-
 
 def bson_type(x: str, shape: str | None = None) -> str:
     """Lower snake-case BSON type name of a value; 'absent' when missing, 'null' for null.

@@ -32,10 +32,6 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def line_keys(rows: DataFrame) -> DataFrame:
-    """Distinct (ns, file_name, line_no) without carrying the line text through the shuffle."""
-    return rows.select("ns", "file_name", "line_no").distinct()
-
 
 def with_document(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``doc``: the parsed VARIANT of readable lines, null for the others."""

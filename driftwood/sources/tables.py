@@ -24,9 +24,3 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def doc_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the exported collection files: one row per landed copy of a line."""
     return load_table(spark, base_dir, "doc_lines")
-
-
-def split_ns(ns_col):
-    """(database, collection) of a 'database.collection' namespace column."""
-    from pyspark.sql import functions as F
-    return F.substring_index(ns_col, ".", 1), F.expr(f"substr({ns_col}, instr({ns_col}, '.') + 1)")

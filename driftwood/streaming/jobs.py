@@ -186,17 +186,12 @@ def stored_type_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_readings_with_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The readings stream joined with the device directory known before it starts."""
-    from driftwood.operators.joins import device_directory
+    from driftwood.operators.joins import device_directory, enrich_readings
     devices = device_directory(doc_lines(spark, base_dir)).persist()
     root, lines_root = ingest_lines(spark, base_dir, ["iot.readings"], "enrich_readings_with_devices")
     out = os.path.join(root, "enriched")
-    lines = stateful.read_lines_stream(spark, lines_root)
-    docs = only_readable(with_document(lines))
-    device = bson.get("doc", "device")
-    r = docs.select("file_name", "line_no", bson.col(
-        f"CASE WHEN {bson.is_type(device, 'string')} THEN {bson.string_value(device)} END").alias("device"))
-    joined = r.join(devices.withColumnRenamed("_id", "device"), "device", "left").select(
-        "file_name", "line_no", "device", "model", "site")
+    readings = only_readable(with_document(stateful.read_lines_stream(spark, lines_root)))
+    joined = enrich_readings(readings, devices)
     query = (joined.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", os.path.join(root, "enrich_checkpoint"))
              .trigger(availableNow=True).start())

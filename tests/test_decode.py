@@ -4,7 +4,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.functions import bson
