@@ -181,7 +181,10 @@ class WriteCounts(WriterCommitMessage):
 
 
 class CollectionWriter(DataSourceWriter):
-    """Writes rows of Extended JSON documents (column ``value``): replace by ``_id``, else insert."""
+    """Writes rows of Extended JSON documents (column ``value``): replace by ``_id``, else insert.
+
+    Documents whose ``_id`` is absent or null are inserted without one.
+    """
 
     def __init__(self, conn: dict):
         self.conn = conn
@@ -191,7 +194,15 @@ class CollectionWriter(DataSourceWriter):
         with_id, without_id = [], []
         for row in iterator:
             text = row["value"]
-            (with_id if "_id" in json.loads(text) else without_id).append(text)
+            doc = json.loads(text)
+            if doc.get("_id") is not None:
+                with_id.append(text)
+            elif "_id" in doc:
+                # A null _id is left to the database to assign, as for an absent one.
+                del doc["_id"]
+                without_id.append(json.dumps(doc, ensure_ascii=False))
+            else:
+                without_id.append(text)
         client.replace_by_id(with_id)
         client.insert(without_id)
         return WriteCounts(len(with_id), len(without_id))

@@ -98,3 +98,34 @@ def test_writer_replaces_by_id_and_inserts_the_rest(live, tmp_path):
     assert [d for d in stored if d.get("_id") == "a"] == [{"_id": "a", "v": 2}]
     assert len([d for d in stored if d.get("_id") == "b"]) == 1
     assert len([d for d in stored if "_id" not in d]) == 2
+
+
+def test_collection_stream_job_reports_batch_ranges(live, tmp_path):
+    import stub_collection
+    from driftwood.streaming import live_sync
+    path = tmp_path / "things.jsonl"
+    _write(path, [{"_id": i} for i in range(6)])
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    source = stub_collection.stub_source()
+    live_sync.read_collection_stream(live, _options(path), out, chk, source)
+    _write(path, [{"_id": i} for i in range(6, 9)])
+    live_sync.read_collection_stream(live, _options(path), out, chk, source)
+    ranges = sorted(tuple(r) for r in live_sync.batch_ranges(live_sync.documents_read(live, out)).collect())
+    assert ranges == [(0, 0, 6, 6), (1, 6, 9, 3)]
+
+
+def test_collection_writer_keeps_latest_version_per_id(live, tmp_path):
+    import stub_collection
+    from pyspark.sql import types as T
+    from driftwood.streaming import live_sync
+    path = tmp_path / "target.jsonl"
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("n", T.LongType())])
+    lines = live.createDataFrame(
+        [("a.jsonl", 0, '{"_id": "x", "n": 1}'), ("a.jsonl", 1, '{"_id": "y", "n": 2}'),
+         ("b.jsonl", 0, '{"_id": "x", "n": 3}'), ("b.jsonl", 1, "{not json"), ("b.jsonl", 2, '{"n": 5}')],
+        "file_name string, line_no bigint, value string")
+    live_sync.collection_writer(schema, _options(path), stub_collection.stub_source())(lines, 0)
+    stored = sorted(((d.get("_id"), d["n"]) for d in map(json.loads, path.read_text().splitlines())),
+                    key=lambda p: p[0] or "")
+    assert [(i, n if isinstance(n, int) else int(n["$numberLong"])) for i, n in stored] == \
+        [(None, 5), ("x", 3), ("y", 2)]
