@@ -147,7 +147,7 @@ def special_types_to_structs(spark: SparkSession, base_dir: str, schema_name: st
 
 
 def render_extended_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """rule, hook, ptr and op of app.audit as JSON text in the reference rendering.
+    """rule, hook, ptr and op of app.audit as JSON text, special values in their string rendering.
 
     Containers (code with scope) are rendered from the raw text in stored key
     order; every other value by a built-in expression.
