@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.calibration import isotonic
+from driftwood.llm.labels import bucket_of
 from driftwood.llm.tables import corpus_table, kept
 
 #: Random features, the kernel's width in standard deviations of the statistics, ridge penalty per row.
@@ -114,11 +115,6 @@ class QualityModel:
         return model
 
 
-def bucket_of(doc_id: Column, buckets: int) -> Column:
-    """A fixed part of all documents, by the checksum of the id's digits; null ids are in part 0."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out to measure the scores on."""
     docs = corpus_table(spark, folder, "documents")
