@@ -52,8 +52,9 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
             def out() -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, start = encode(text.as_py()) + end, 0
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+                ids, start = ids + end, 0
                 for length in piece_lengths(len(ids) // 4, max_length):
                     rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
                     start += length

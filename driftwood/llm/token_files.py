@@ -98,8 +98,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, id_col: str
         encode = encoder(tokenizer).encode
         number, held, doc_ids, parts = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch[id_col].astype(object).where(batch[id_col].notna(), None), batch[text_col]):
-                parts.append(encode(text) + end)
+            ids = batch[id_col].astype(object).where(batch[id_col].notna(), None)
+            for doc_id, encoded in zip(ids, encode(batch[text_col])):
+                parts.append(encoded + end)
                 doc_ids.append(doc_id)
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:

@@ -5,15 +5,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: A word with the white space before it.  Byte-pair merges never cross such a chunk's borders.
-CHUNK = re.compile(r"\s*\S+|\s+")
+#: A Latin word before white space or a sentence mark, or else all up to the next white space.  The tokenizers cut
+#: texts at these places too, so byte-pair merges never cross a chunk's borders.
+WORD = r"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?]|$)|\S+"
 #: Characters that are white space to Python but not to the tokenizers; texts with them are encoded in one go.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Chunks whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
+#: Characters of text that are looked up together, so that new words reach the tokenizer in large batches.
+GROUP_CHARS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,28 +33,41 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        blank_counts = self._encode([" a"]) != self._encode(["a"])
+        self.chunks = re.compile(rf"\s*(?:{WORD})|\s+" if blank_counts else WORD).findall
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if SEPARATORS.search(text):
-            return self._encode([text])[0]
-        chunks = CHUNK.findall(text)
-        ids = list(map(self.known.get, chunks))
-        if None in ids:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                ids = [None] * len(chunks)
-            new = list({c for c, x in zip(chunks, ids) if x is None})
-            self.known.update(zip(new, self._encode(new)))
-            ids = map(self.known.__getitem__, chunks)
-        return b"".join(ids)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, whole = self.known, [i for i, text in enumerate(texts) if SEPARATORS.search(text)]
+        chunks = [self.chunks(text) for text in texts]
+        ids = [list(map(known.get, c)) for c in chunks]
+        gaps = [[i for i, x in enumerate(found) if x is None] for found in ids]
+        new = list({c[i] for c, missing in zip(chunks, gaps) for i in missing})
+        known.update(zip(new, self._encode(new)))
+        for c, found, missing in zip(chunks, ids, gaps):
+            for i in missing:
+                found[i] = known[c[i]]
+        out = list(map(b"".join, ids))
+        for i in whole:
+            out[i] = self._encode([texts[i]])[0]
+        return out
 
 
 @functools.lru_cache(maxsize=4)
