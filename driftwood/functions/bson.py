@@ -80,14 +80,25 @@ def trimmed(value: str) -> str:
     return f"btrim({value}, {lit(LINE_WHITESPACE)})"
 
 
-def parse_document(value: str) -> str:
-    """VARIANT of a line when it is one JSON object without repeated keys, else null.
+# Stands after a line's text while it is parsed, to show that the whole text was read.
+END_OF_LINE = "end of line"
+
+
+def parse_value(text: str) -> str:
+    """VARIANT of a text that as a whole is one JSON value without repeated keys, else null.
 
-    ``try_parse_json`` rejects repeated keys at any depth and malformed text; an
-    object is recognised by its first non-blank character.
+    ``try_parse_json`` stops after the first value and ignores what follows.  The
+    text is therefore parsed as the first of two elements, whose second must be reached.
     """
+    pair = f"""try_variant_get(try_parse_json(concat('[', {text}, ',"{END_OF_LINE}"]')), '$', 'array<variant>')"""
+    whole = f"p -> size(p) = 2 AND try_variant_get(p[1], '$', 'string') = '{END_OF_LINE}'"
+    return f"get(get(filter(array({pair}), {whole}), 0), 0)"
+
+
+def parse_document(value: str) -> str:
+    """VARIANT of a line when it is one JSON object without repeated keys, else null."""
     t = trimmed(value)
-    return f"CASE WHEN startswith({t}, '{{') THEN try_parse_json({t}) END"
+    return f"CASE WHEN startswith({t}, '{{') THEN {parse_value(t)} END"
 
 
 def get(doc: str, *keys: str) -> str:
@@ -305,8 +316,8 @@ def _json_at(x: str, path: str) -> str:
     return f"to_json(try_variant_get({x}, {lit(path)}, 'variant'))"
 
 
-# A JSON string literal, or a ':' or ',' outside one.
-_STRING_OR_PUNCTUATION = '("(?:[^"\\\\]|\\\\.)*")|([:,])'
+# A JSON string literal, or a ':' or ',' outside one.  The possessive repeats keep long strings off the stack.
+_STRING_OR_PUNCTUATION = '("[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+")|([:,])'
 
 
 def spaced_json(text: str) -> str:

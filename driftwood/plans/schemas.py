@@ -28,7 +28,6 @@ READABLE_WORDS = {
 }
 
 # Upper bound on the fields of one declared schema held on the driver.
-MAX_SCHEMA_FIELDS = 10_000
 
 _TOKEN = re.compile(r"\s*(?:(`(?:[^`]|``)*`)|([A-Za-z_][A-Za-z0-9_]*)|([0-9]+)|([<>(),:]))")
 
@@ -207,12 +206,9 @@ def load_schema(spark: SparkSession, base_dir: str, schema_name: str) -> T.Struc
             .where(F.col("schema_name") == schema_name)
             .select("field_no", "field_name", "type_ddl", "nullable")
             .orderBy("field_no")
-            .limit(MAX_SCHEMA_FIELDS + 1)
             .collect())
     if not rows:
         raise ValueError(f"Table schema is not provided: unknown schema {schema_name!r}")
-    if len(rows) > MAX_SCHEMA_FIELDS:
-        raise ValueError(f"schema {schema_name!r} has more than {MAX_SCHEMA_FIELDS} fields")
     fields, seen = [], set()
     for r in rows:
         try:

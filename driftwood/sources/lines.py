@@ -68,7 +68,7 @@ def unreadable_reason(value: str = "value") -> Column:
     t = bson.trimmed(value)
     return bson.col(
         f"CASE WHEN {value} IS NULL THEN 'null' WHEN {t} = '' THEN 'empty' "
-        f"WHEN try_parse_json({t}) IS NOT NULL AND startswith({t}, '{{') THEN CAST(NULL AS string) "
-        f"WHEN try_parse_json({t}) IS NOT NULL THEN 'not_object' "
-        f"WHEN get_json_object({t}, '$') IS NOT NULL AND startswith({t}, '{{') AND endswith({t}, '}}') "
+        f"WHEN {bson.parse_document(value)} IS NOT NULL THEN CAST(NULL AS string) "
+        f"WHEN {bson.parse_value(t)} IS NOT NULL THEN 'not_object' "
+        f"WHEN get_json_object(concat('[', {t}, ',0]'), '$[1]') = '0' AND startswith({t}, '{{') AND endswith({t}, '}}') "
         f"THEN 'duplicate_key' ELSE 'not_json' END")

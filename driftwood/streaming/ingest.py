@@ -6,9 +6,10 @@ ingest stream reads new landing files with Spark's file source and, in each
 micro-batch:
 
 1. collapses repeated rows to one row per (file_name, line_no), first landing first;
-2. drops files already taken by an earlier batch, using the job's file log (one
-   row per export file, so the state grows with files, not lines);
-3. hands the new lines to a writer, and records the files it took.
+2. drops lines already taken by an earlier batch, using the job's log of line keys;
+3. hands the new lines to a writer, and records the lines it took.
+
+A file may land in parts or land again: each of its lines is taken once, whenever it lands.
 
 Writes go to a folder per batch id and overwrite it, so a replayed batch after a
 failure rewrites the same output instead of adding to it.
@@ -48,7 +49,7 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _file_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+def _line_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(log_dir)
     except AnalysisException:
@@ -56,20 +57,19 @@ def _file_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
 
 
 def new_lines(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
-    """Distinct lines of a micro-batch whose file no earlier batch has taken.
+    """Distinct lines of a micro-batch that no earlier batch has taken.
 
-    A file's first landing decides; a copy that lands later is never read again.
+    Only the logged lines of files in the batch are compared; the log is sorted by
+    file name, so Parquet skips most of the rest.
     """
     spark = batch.sparkSession
     lines = distinct_lines(batch)
-    seen = _file_log(spark, log_dir)
+    seen = _line_log(spark, log_dir)
     if seen is not None:
-        earlier = seen.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-        lines = lines.join(earlier, "file_name", "left_anti")
-    first = lines.groupBy("file_name").agg(F.min("first_landed_at").alias("file_first_landed_at"))
-    return (lines.join(first, "file_name")
-            .where(F.col("first_landed_at") == F.col("file_first_landed_at"))
-            .drop("file_first_landed_at"))
+        earlier = seen.where(F.col("batch_id") < batch_id).join(
+            batch.select("file_name").distinct(), "file_name", "left_semi").select("file_name", "line_no")
+        lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
+    return lines
 
 
 def ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
@@ -82,13 +82,13 @@ def ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     Progress is kept in ``checkpoint_dir``; a restart resumes after the last
     committed batch.
     """
-    log_dir = os.path.join(checkpoint_dir, "files")
+    log_dir = os.path.join(checkpoint_dir, "lines")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, log_dir, batch_id).persist()
         try:
             write_batch(fresh, batch_id)
-            (fresh.groupBy("file_name").agg(F.min("first_landed_at").alias("first_landed_at"))
+            (fresh.select("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
              .write.mode("overwrite").parquet(batch_path(log_dir, batch_id)))
         finally:
             fresh.unpersist()

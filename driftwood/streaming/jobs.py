@@ -31,10 +31,12 @@ def landing_cut(rows: DataFrame) -> object:
 
 
 def in_waves(spark: SparkSession, rows: DataFrame, landing_dir: str, run, cut=None) -> None:
-    """Stage rows landed before ``cut``, run; stage the rest, run again."""
+    """Stage the files that first landed before ``cut``, whole; run; stage the rest, run again."""
     cut = landing_cut(rows) if cut is None else cut
-    waves = [rows.where(F.col("landed_at") < F.lit(cut)), rows.where(F.col("landed_at") >= F.lit(cut))] \
-        if cut is not None else [rows]
+    waves = [rows]
+    if cut is not None:
+        early = rows.groupBy("file_name").agg(F.min("landed_at").alias("first")).where(F.col("first") < F.lit(cut))
+        waves = [rows.join(early, "file_name", how) for how in ("left_semi", "left_anti")]
     for n, wave in enumerate(waves, start=1):
         stage_landing(wave, landing_dir)
         run(n)
@@ -277,6 +279,6 @@ def sync_waves(spark: SparkSession, waves: list[DataFrame], schema: T.StructType
 def daily_totals(table: DataFrame, ts: str, kind: str, value: str) -> DataFrame:
     """Per (UTC day of ``ts``, ``kind``): rows and the exact sum of ``value`` rounded
     half-up to cents, as a double (null when every value is null)."""
-    cents = F.col(value).try_cast("decimal(18,2)")
+    cents = F.col(value).try_cast("decimal(28,2)")
     return (table.groupBy(bson.col(bson.utc_date(ts)).alias("event_day"), F.col(kind).alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.sum(cents).cast("double").alias("total_value")))

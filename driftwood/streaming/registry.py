@@ -18,7 +18,6 @@ from driftwood.streaming.sync import SyncPaths, quarantine_rows, sync_collection
 REPORT_SCHEMA = "job_name string, status string, reason string, rows_written bigint, rows_quarantined bigint"
 
 # Upper bound on registered jobs handled in one run (the registry is metadata).
-MAX_JOBS = 1000
 
 
 def run_registered_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,9 +26,7 @@ def run_registered_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     each on its own checkpoint; a failing job is reported and the others go on."""
     checks = validate_job_options(spark, base_dir)
     registry = (load_table(spark, base_dir, "sync_jobs").join(checks, "job_name")
-                .orderBy("job_name").limit(MAX_JOBS + 1).collect())
-    if len(registry) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} registered jobs")
+                .orderBy("job_name").collect())
     root = workspace.run_dir(spark, "run_registered_jobs")
     staged: dict[str, str] = {}
     report = []
@@ -49,5 +46,5 @@ def run_registered_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
             quarantined = quarantine_rows(spark, paths).count()
             report.append((job["job_name"], "ran", None, written, quarantined))
         except Exception as e:  # one job's failure must not stop the others
-            report.append((job["job_name"], "failed", f"{type(e).__name__}: {str(e)[:200]}", None, None))
+            report.append((job["job_name"], "failed", f"{type(e).__name__}: {e}", None, None))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -15,9 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a fresh local one only when none is set."""
+    """The session's shared checkpoint folder; in local mode a fresh one when none is set.
+
+    On a cluster, executors can't see a folder of the driver's machine, so one must be set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="driftwood-")
         spark.conf.set("spark.checkpoint.dir", root)
     if root.startswith("file:"):
