@@ -113,8 +113,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, id_col: str
      .mapInPandas(blocks, FORMAT.format(id=id_type)).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document in the files at ``path``; start counts all ids before it."""
+def read_token_files(spark: SparkSession, path: str, content: Column | None = None) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document in the files at ``path``; start counts all ids before it.
+
+    ``content``, an expression of the column ``ids``, takes the place of the ids where given.  Starts are joined
+    to what is left then, so a checksum keeps the ids themselves from being shuffled.
+    """
     files = spark.read.parquet(path)
     id_type = files.schema["doc_ids"].dataType.elementType.simpleString()
 
@@ -132,8 +136,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens": ends - starts, "ids": [ids[x:y].tobytes() for x, y in zip(starts, ends)]})
 
     found = files.mapInPandas(documents, f"shard int, block int, doc_id {id_type}, in_block long, n_tokens long, ids binary")
+    if content is not None:
+        found = found.select("shard", "block", "doc_id", "in_block", "n_tokens", content)
     return found.join(block_starts(files), ["shard", "block"]).select(
-        "doc_id", (F.col("first") + F.col("in_block")).alias("start"), "n_tokens", "ids")
+        "doc_id", (F.col("first") + F.col("in_block")).alias("start"), "n_tokens", found.columns[-1])
 
 
 def block_starts(files: DataFrame) -> DataFrame:
@@ -151,4 +157,4 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written to token files with the byte-level tokenizer and read back: place, length and checksum."""
     path = workspace.run_dir(spark, "llm/token_files")
     write_token_files(corpus_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, F.crc32("ids").alias("ids_crc32"))
