@@ -26,6 +26,8 @@ REPEATS, LEVEL = 3, 3
 #: Documents are rejected from this score on.
 TOXIC = 0.7
 REMEMBERED = 600_000
+#: Parts that the labelled texts are split into: few rows, but each is costly to take apart.
+LEARNING_TASKS = 32
 WINDOW = re.compile(r"[^\W_]+")
 #: How a text's evidence is scaled and held against its number of words before calibration.
 SPREAD, LENGTH_COST = 4.0, 0.2
@@ -116,7 +118,8 @@ class ToxicityModel:
         """Learns from rows of (text, label), of which one of each family of copies counts."""
         first_line = F.array_min(F.transform(F.split("text", r"(?<=[.!?\n])"), lambda s: F.xxhash64(s)))
         rows = kept(labelled.where("text is not null").groupBy(first_line.alias("family"), "label").agg(
-            F.min("text").alias("text")).withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2))), "labelled")
+            F.min("text").alias("text")).withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2)))
+            .repartition(LEARNING_TASKS, "family"), "labelled")
         learn, check = rows.where("half = 0"), rows.where("half = 1")
         ordinary = [r[0].lower().encode("utf-8", "surrogatepass") for r in learn.where("label = 0").orderBy(
             "family").limit(BASE_TEXTS).select(F.substring("text", 1, BASE_CHARS)).collect()]
