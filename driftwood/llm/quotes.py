@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.llm.ordering import positioned
 from driftwood.llm.tables import kept
 
 #: Marks of quotation at the start of a line, one for each level, with or without blanks between.
@@ -49,17 +50,29 @@ def passages_of(lines: Column) -> Column:
 def roots(parents: DataFrame) -> DataFrame:
     """(thread, message, root, depth) from (thread, message, parent): where each chain of replies began.
 
-    Each round doubles the steps that every message has gone up, so a chain of n replies takes log2(n) rounds.
+    Each round doubles the steps that a message has gone up, so a chain of n replies takes log2(n) rounds.  Only
+    messages that may not have reached their root yet are looked up again.
     """
-    at = kept(parents.select("thread", "message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "replies")
-    while True:
-        above = at.select("thread", F.col("message").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"))
-        step = kept(at.join(above, ["thread", "root"], "left").select(
+    at = kept(parents.select("thread", "message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"),
+                             F.lit(True).alias("open")), "replies")
+    while not at.where("open").isEmpty():
+        above = at.select("thread", F.col("message").alias("root"), F.col("root").alias("top"), F.col("depth").alias("more"),
+                          F.col("open").alias("on"))
+        up = at.where("open").join(above, ["thread", "root"], "left").select(
             "thread", "message", F.coalesce("top", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("moved")), "replies")
-        at = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return at
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("on", F.lit(False)).alias("open"))
+        at = kept(up.unionByName(at.where("not open")), "replies")
+    return at.drop("open")
+
+
+def numbered(messages: DataFrame) -> DataFrame:
+    """(thread, message, root) with reply_no, each message's place in its thread by root and number.
+
+    Places are found over all threads together, so that a very long thread is spread over many tasks.
+    """
+    placed = positioned(messages, [F.col("thread"), F.col("root"), F.col("message")], job="reply_order")
+    firsts = placed.groupBy("thread").agg(F.min("position").alias("first"))
+    return placed.join(firsts, "thread").withColumn("reply_no", F.col("position") - F.col("first")).drop("position", "first")
 
 
 def reply_order(messages: DataFrame, *, thread: str = "conv_id", number: str = "turn", text: str = "text") -> DataFrame:
@@ -71,8 +84,8 @@ def reply_order(messages: DataFrame, *, thread: str = "conv_id", number: str = "
     message where the chain of replies began and ``depth`` the replies since.  ``reply_no`` numbers a thread's
     messages from 0 so that each chain stands together, every reply after what it answers.
 
-    Messages without thread or number, or without text, link to nothing.  Rows that repeat a thread and number
-    are one message, and each gets the same links.  Columns of ``messages`` named like added ones are replaced.
+    Messages without text link to nothing; those without thread or number have no place either.  Rows that repeat
+    a thread and number are one message, and each gets the same links and place.  Columns of ``messages`` named like added ones are replaced.
     """
     added = ("own_text", "parent", "root", "depth", "reply_no")
     rest = [c for c in messages.columns if c.lower() not in added]
@@ -87,8 +100,8 @@ def reply_order(messages: DataFrame, *, thread: str = "conv_id", number: str = "
              .groupBy("thread", "message", "source").agg(F.sum("size").alias("shared")))
     parents = links.groupBy("thread", "message").agg(F.max(F.struct("shared", "source"))["source"].alias("parent"))
     parents = kept(parents, "parents")
-    placed = parents.join(roots(parents), ["thread", "message"])
-    order = Window.partitionBy("thread").orderBy("root", "message")
-    return (lines.join(placed, ["thread", "message"], "left").withColumn("root", F.coalesce("root", "message"))
-            .select("given.*", own_text(F.col("lines")).alias("own_text"), "parent", "root",
-                    F.coalesce("depth", F.lit(0)).alias("depth"), (F.row_number().over(order) - 1).alias("reply_no")))
+    all_messages = lines.where("thread is not null and message is not null").select("thread", "message").distinct()
+    placed = numbered(all_messages.join(parents.join(roots(parents), ["thread", "message"]), ["thread", "message"], "left")
+                      .withColumn("root", F.coalesce("root", "message")).withColumn("depth", F.coalesce("depth", F.lit(0))))
+    return lines.join(placed, ["thread", "message"], "left").select(
+        "given.*", own_text(F.col("lines")).alias("own_text"), "parent", "root", "depth", "reply_no")
