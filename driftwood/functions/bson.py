@@ -217,13 +217,24 @@ _TWO63 = "CAST('9223372036854775808' AS decimal(38,0))"
 
 
 def _decimal_low64(txt: str) -> str:
-    """Truncate a decimal text toward zero and keep its low 64 bits."""
-    plain = f"regexp_extract(trim({txt}), {lit('^([+-]?[0-9]+)([.][0-9]*)?$')}, 1)"
-    d = f"try_cast({txt} AS decimal(38,6))"
-    whole = (f"CASE WHEN {plain} != '' THEN try_cast({plain} AS decimal(38,0)) "
-             f"ELSE CAST({d} - ({d} % 1) AS decimal(38,0)) END")
-    m = f"pmod({whole}, {_TWO64})"
-    return f"CAST(CASE WHEN {m} >= {_TWO63} THEN {m} - {_TWO64} ELSE {m} END AS bigint)"
+    """Truncate a decimal text toward zero and keep its low 64 bits, whatever its exponent.
+
+    The digits are shifted by the exponent in steps of up to 18 places, each reduced to 64 bits, so that
+    no step exceeds 38 digits.  From 64 places on the low 64 bits are all zero.
+    """
+    number = lit("^([+-]?)([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$")
+    part = lambda k: f"regexp_extract(trim({txt}), {number}, {k})"
+    places = f"(coalesce(try_cast({part(4)} AS int), 0) - length({part(3)}))"
+    digits = f"concat({part(2)}, {part(3)})"
+    whole = f"CASE WHEN n.places < 0 THEN left(n.digits, greatest(length(n.digits) + n.places, 0)) ELSE n.digits END"
+    m = f"pmod(CAST(CASE WHEN n.digits = '' THEN NULL ELSE concat('0', {whole}) END AS decimal(38,0)), {_TWO64})"
+    for done in (0, 18, 36, 54):
+        step = f"CAST(rpad('1', 1 + least(greatest(n.places - {done}, 0), 18), '0') AS decimal(19,0))"
+        m = f"pmod(CAST({m} AS decimal(20,0)) * {step}, {_TWO64})"
+    signed = f"pmod(CASE WHEN n.sign = '-' THEN -({m}) ELSE {m} END, {_TWO64})"
+    low = f"CASE WHEN n.places >= 64 THEN CAST(0 AS decimal(38,0)) ELSE CAST({signed} AS decimal(38,0)) END"
+    return (f"get(transform(transform(array(named_struct('sign', {part(1)}, 'digits', {digits}, 'places', {places})), "
+            f"n -> {low}), m -> CAST(CASE WHEN m >= {_TWO63} THEN m - {_TWO64} ELSE m END AS bigint)), 0)")
 
 
 def as_long(x: str, t: str) -> str:
@@ -260,6 +271,11 @@ def date_millis(x: str) -> str:
             f"unix_millis(try_to_timestamp({iso})))")
 
 
+def instant(ms: str) -> str:
+    """Timestamp of an epoch-millisecond value; null beyond what a timestamp can hold."""
+    return f"timestamp_micros(try_multiply({ms}, 1000L))"
+
+
 def utc_day(ms: str) -> str:
     """UTC calendar day of an epoch-millisecond instant, independent of the session zone."""
     return f"date_from_unix_date(CAST(floor({ms} / 86400000) AS int))"
@@ -307,8 +323,19 @@ def id_text(x: str, t: str) -> str:
 # --- text rendering -------------------------------------------------------
 
 def double_text(d: str) -> str:
-    """Java spelling of a double: 17.73, 21.0, 1.0E10, NaN, Infinity."""
-    return f"CAST({d} AS string)"
+    """Java spelling of a double, in the fewest digits that read back: 17.73, 21.0, 1.0E10, NaN, Infinity.
+
+    Older Java versions write some numbers with an exponent longer than needed (1.9999999999999998E23), so for
+    those 15 and 16 digits are tried first.
+    """
+    short = "CAST(d AS string)"
+    for places in (15, 14):
+        rounded = f"format_string('%.{places}e', d)"
+        respelled = (f"concat(regexp_replace(regexp_extract({rounded}, '^(.*)e', 1), '(?<=[.][0-9]{{1,20}})0+$', ''), "
+                     f"'E', CAST(regexp_extract({rounded}, 'e(.*)$', 1) AS int))")
+        short = f"CASE WHEN try_cast({rounded} AS double) = d THEN {respelled} ELSE {short} END"
+    return (f"CASE WHEN contains(CAST({d} AS string), 'E') THEN get(transform(array({d}), d -> {short}), 0) "
+            f"ELSE CAST({d} AS string) END")
 
 
 def _json_at(x: str, path: str) -> str:
@@ -368,10 +395,14 @@ def string_rule(x: str, t: str, container_text: str | None = None) -> str:
     order when given; otherwise their keys come out sorted.
     """
     containers = container_text or spaced_json(f"to_json({x})")
+    pattern, options = (_json_at(x, f'$["$regularExpression"]["{key}"]') for key in ("pattern", "options"))
     return (f"CASE WHEN {t} IN ('absent', 'null') THEN CAST(NULL AS string) "
             f"WHEN {t} = 'string' THEN {string_value(x)} "
             f"WHEN {t} IN ('int32', 'int64') THEN CAST({integer_value(x)} AS string) "
             f"WHEN {t} = 'double' THEN {double_text(double_value(x, t))} "
             f"WHEN {t} = 'object_id' THEN {oid_hex(x)} "
             f"WHEN {in_list(t, CONTAINER_TYPES)} THEN {containers} "
+            f"WHEN {t} = 'binary' THEN {spaced_json(f'to_json({x})')} "
+            f"WHEN {t} = 'regular_expression' THEN concat({lit('{\"$regularExpression\": {\"pattern\": ')}, {pattern}, "
+            f"{lit(', \"options\": ')}, {options}, '}}}}') "
             f"ELSE {render_scalar_json(x, t)} END")

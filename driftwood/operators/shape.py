@@ -224,7 +224,8 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: str | N
         v = bson.exact_decimal(x, t, dtype.precision, dtype.scale)
         return result(v, numeric_legal, f"({v}) IS NULL")
     if isinstance(dtype, T.TimestampType):
-        return result(f"timestamp_millis({bson.date_millis(x)})", f"{t} = 'date_time'")
+        v = bson.instant(bson.date_millis(x))
+        return result(v, f"{t} = 'date_time'", f"({v}) IS NULL")
     if isinstance(dtype, T.DateType):
         return result(bson.utc_day(bson.date_millis(x)), f"{t} = 'date_time'")
     if isinstance(dtype, T.BinaryType):

@@ -21,8 +21,8 @@ from driftwood.plans.schemas import load_schema
 from driftwood.sources.lines import only_readable, with_document
 from driftwood.sources.tables import doc_lines
 from driftwood.streaming import stateful
-from driftwood.streaming.ingest import ingest, read_batches, stage_landing, write_parquet_batch
-from driftwood.streaming.sync import SyncPaths, quarantine_rows, sync_collection, target_rows
+from driftwood.streaming.ingest import batch_path, ingest, read_batches, stage_landing, write_parquet_batch
+from driftwood.streaming.sync import SyncPaths, quarantine_rows, shape_batch, sync_collection, target_rows
 
 
 def landing_cut(rows: DataFrame) -> object:
@@ -77,19 +77,56 @@ def sync_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.sum("value").alias("total_value")))
 
 
+def merge_by_id(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Writes the next version of ``table``: one row per ``_id``, that of the latest line in (file_name, line_no) order.
+
+    A version is a folder of its own, so a replayed batch rewrites its version from the one before, and merging
+    the same lines again, or in other batches, gives the same table.
+    """
+    empty = spark.createDataFrame([], rows.schema)
+    latest = lambda df: df.where(F.col("_id").isNotNull()).groupBy("_id").agg(
+        F.max(F.struct("file_name", "line_no", *(c for c in rows.columns if c not in ("_id", "file_name", "line_no")))).alias("l")
+    ).select("_id", "l.*").select(*rows.columns)
+    latest(current_version(spark, table, empty, batch_id).unionByName(rows)).write.mode("overwrite").parquet(
+        batch_path(table, batch_id))
+
+
+def current_version(spark: SparkSession, table: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+    """Rows of the last version of ``table`` (before batch ``before``, if given); ``empty`` if there is none."""
+    versions = read_batches(spark, table, f"{columns_ddl(empty.schema)}, batch_id int")
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return empty if last is None else versions.where(F.col("batch_id") == last).select(*empty.columns)
+
+
+def columns_ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def merge_into_lake_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """lake.devices: one row per device _id with the fields of its latest exported version.
 
-    Each micro-batch appends its converted rows; the table keeps, per _id, the
-    row of the latest line in (file_name, line_no) order, so merging the same
-    lines again, or in other waves, gives the same table.
+    Every micro-batch is merged into the stored table by _id.
     """
-    target, _, _ = synced_table(spark, base_dir, "iot.devices", "devices_v1", "lake.devices")
-    latest = (target.where(F.col("_id").isNotNull()).groupBy("_id")
-              .agg(F.max(F.struct("file_name", "line_no", "model", "active", "installed", "loc")).alias("l")))
-    return latest.select("_id", F.col("l.model").alias("model"), F.col("l.active").alias("active"),
-                         F.col("l.installed").alias("installed"), F.col("l.loc.site").alias("site"),
-                         F.col("l.loc.floor").alias("floor"))
+    schema = load_schema(spark, base_dir, "devices_v1")
+    root = workspace.run_dir(spark, "merge_into_lake_table")
+    landing, table, checkpoint = (os.path.join(root, n) for n in ("landing", "lake.devices", "checkpoint"))
+    columns = "_id string, file_name string, line_no bigint, model string, active boolean, installed timestamp, site string, floor int"
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        good, _, cached = shape_batch(lines, schema)
+        try:
+            merge_by_id(spark, table, good.select(
+                "_id", "file_name", "line_no", "model", "active", "installed", F.col("loc.site").alias("site"),
+                F.col("loc.floor").cast("int").alias("floor")), batch_id)
+        finally:
+            for frame in cached:
+                frame.unpersist()
+
+    rows = doc_lines(spark, base_dir).where(F.col("ns") == "iot.devices")
+    in_waves(spark, rows, landing, lambda n: ingest(spark, landing, checkpoint, merge, ["iot.devices"]))
+    return current_version(spark, table, spark.createDataFrame([], columns)).drop("file_name", "line_no")
 
 
 def resume_sync_after_restart(spark: SparkSession, base_dir: str, cut=None) -> DataFrame:
@@ -131,7 +168,7 @@ def _reading_fields(lines: DataFrame) -> DataFrame:
     device, ts = bson.get("doc", "device"), bson.get("doc", "ts")
     kept = docs.where(bson.col(f"{bson.is_type(device, 'string')} AND {bson.is_type(ts, 'date_time')}"))
     typed = kept.select("file_name", "line_no", bson.col(bson.string_value(device)).alias("device"),
-                        bson.col(f"timestamp_millis({bson.date_millis(ts)})").alias("ts"),
+                        bson.col(bson.instant(bson.date_millis(ts))).alias("ts"),
                         bson.col(bson.get("doc", "temp")).alias("temp_x"),
                         bson.col(bson.oid_hex(bson.get("doc", "_id"))).alias("oid"))
     typed = typed.withColumn("temp_t", bson.col(bson.bson_type("temp_x")))

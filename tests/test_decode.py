@@ -57,7 +57,8 @@ def test_string_rule(spark):
             '{"$timestamp":{"t":1637712000,"i":7}}', '"  héllo "', "true"]
     got = [v for v, _, _ in _values(spark, raws, T.StringType(), keep_key_order=True)]
     assert got == ["1.0E7", '{"$numberDecimal": "1.5"}', '{"$date": 5}', '{"z": 1, "a": {"$numberLong": "2"}}',
-                   '{"$regex": "^a", "$options": "i"}', '{"$binary": "AQID", "$type": "8A"}',
+                   '{"$regularExpression": {"pattern": "^a", "options": "i"}}',
+                   '{"$binary": {"base64": "AQID", "subType": "8a"}}',
                    "619d80800000000000000001", '{"$timestamp": {"t": 1637712000, "i": 7}}', "  héllo ", "true"]
 
 
