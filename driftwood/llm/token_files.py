@@ -19,6 +19,9 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 #: A pair is replaced if it occurs this often in a block; rounds of replacing, new symbols in each.
 LEAST_PAIRS, ROUNDS, ROUND_RULES = 24, 6, 4_096
+#: Pairs are counted in NO_SLOT slots, over which an odd factor spreads them; NO_SLOT takes those that don't count.
+SLOT_BITS, HASH_FACTOR = 18, 0x9E3779B97F4A7C15
+NO_SLOT = 1 << SLOT_BITS
 FORMAT = ("shard int, block int, tokens long, doc_ids array<{id}>, doc_symbols binary, first_rule long, "
           "rules binary, rule_lengths binary, symbols binary")
 
@@ -27,35 +30,43 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """(symbols, symbols of each document, rules, first rule) for ``ids`` of documents that end at ``ends``.
 
     Each round gives the most frequent pairs of neighbours a new symbol each and replaces them from left to right,
-    so rules may use those of earlier rounds.  A pair never crosses two documents.
+    so rules may use those of earlier rounds.  A pair never crosses two documents.  Pairs are counted in a table of
+    hashed slots, without sorting; of pairs that share a slot one is counted, and the next round hashes anew.
     """
     first = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
-        often = np.flatnonzero((np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_PAIRS) & ~last[:-1])
-        found, which, counts = np.unique(pair[often], return_inverse=True, return_counts=True)
-        chosen = np.argsort(-counts, kind="stable")[:ROUND_RULES]
-        chosen = chosen[counts[chosen] >= LEAST_PAIRS]
+        pair = symbols[:-1].astype(np.uint64)
+        pair <<= np.uint64(32)
+        pair |= symbols[1:]
+        slot = (pair * np.uint64(HASH_FACTOR * (2 * turn + 1) % 2 ** 64) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        slot[last[:-1]] = NO_SLOT
+        held = np.zeros(NO_SLOT + 1, np.uint64)
+        held[slot] = pair
+        slot[held[slot] != pair] = NO_SLOT
+        counts = np.bincount(slot, minlength=NO_SLOT + 1)[:NO_SLOT]
+        chosen = np.flatnonzero(counts >= LEAST_PAIRS)
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:ROUND_RULES]]
         if not len(chosen):
             break
-        name = np.full(len(found), -1)
+        name = np.zeros(NO_SLOT + 1, np.uint32)
         name[chosen] = first + len(rules) + np.arange(len(chosen))
-        rules = np.concatenate([rules, np.stack([found[chosen] >> np.uint64(32), found[chosen] & np.uint64(0xFFFFFFFF)],
+        rules = np.concatenate([rules, np.stack([held[chosen] >> np.uint64(32), held[chosen] & np.uint64(0xFFFFFFFF)],
                                                 axis=1).astype(np.uint32)])
-        at, new = often[name[which] >= 0], name[which][name[which] >= 0]
+        new = name[slot]
+        at = np.flatnonzero(new)
         starts = np.concatenate([[True], np.diff(at) > 1])  # of runs of overlapping pairs: every other one counts
         run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
-        taken = (np.arange(len(at)) - run) % 2 == 0
-        at, new = at[taken], new[taken]
-        symbols[at] = new
+        at = at[(np.arange(len(at)) - run) % 2 == 0]
+        symbols[at] = new[at]
         last[at] = last[at + 1]
-        symbols, last = np.delete(symbols, at + 1), np.delete(last, at + 1)
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols, last = symbols[stays], last[stays]
     return symbols, np.diff(np.flatnonzero(last), prepend=-1), rules, first
 
 

@@ -18,6 +18,8 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 REMEMBERED = 1_200_000
 #: Characters of text that are looked up together, so that new words reach the tokenizer in large batches.
 GROUP_CHARS = 1_000_000
+#: New words that the tokenizer gets as one input.
+ENCODED_TOGETHER = 1_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,8 +40,14 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        """The ids of each text by itself.  Texts are handed over in groups, which costs less than one by one."""
+        groups = [texts[i:i + ENCODED_TOGETHER] for i in range(0, len(texts), ENCODED_TOGETHER)]
+        out = []
+        for group, x in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+            ids = np.array(x.ids, "<u4").tobytes()
+            ends = np.cumsum(np.bincount(np.array(x.word_ids, int), minlength=len(group))) * 4
+            out += [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        return out
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
