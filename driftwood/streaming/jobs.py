@@ -43,14 +43,17 @@ def in_waves(spark: SparkSession, rows: DataFrame, landing_dir: str, run, cut=No
 
 
 def synced_table(spark: SparkSession, base_dir: str, namespace: str, schema_name: str,
-                 job: str) -> tuple[DataFrame, DataFrame, T.StructType]:
-    """Sync one namespace under a declared schema; (target rows, quarantine rows, schema)."""
+                 job: str, **options) -> tuple[DataFrame, DataFrame, T.StructType]:
+    """Sync one namespace under a declared schema; (target rows, quarantine rows, schema).
+
+    ``options`` go to ``sync_collection``.
+    """
     schema = load_schema(spark, base_dir, schema_name)
     root = workspace.run_dir(spark, job)
     paths = SyncPaths(root)
     landing = os.path.join(root, "landing")
     rows = doc_lines(spark, base_dir).where(F.col("ns") == namespace)
-    in_waves(spark, rows, landing, lambda n: sync_collection(spark, landing, paths, schema, namespace))
+    in_waves(spark, rows, landing, lambda n: sync_collection(spark, landing, paths, schema, namespace, **options))
     return target_rows(spark, paths, schema), quarantine_rows(spark, paths), schema
 
 
@@ -290,10 +293,9 @@ def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 3
 
 def preview_collection_to_console(spark: SparkSession, base_dir: str, rows_per_batch: int = 20) -> DataFrame:
     """Job sync-readings-v2: iot.readings under readings_v2, typed rows shown per micro-batch."""
-    target, _, schema = synced_table(spark, base_dir, "iot.readings", "readings_v2", "sync-readings-v2")
-    typed = _declared(target, schema)
-    typed.show(rows_per_batch, truncate=False)
-    return typed
+    target, _, schema = synced_table(spark, base_dir, "iot.readings", "readings_v2", "sync-readings-v2",
+                                     target_kind="console", console_rows=rows_per_batch)
+    return _declared(target, schema)
 
 
 def sync_waves(spark: SparkSession, waves: list[DataFrame], schema: T.StructType, namespace: str,

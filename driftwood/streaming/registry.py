@@ -11,23 +11,37 @@ from pyspark.sql import functions as F
 from driftwood import workspace
 from driftwood.plans.jobs import validate_job_options
 from driftwood.plans.schemas import load_schema
-from driftwood.sources.tables import doc_lines, load_table
-from driftwood.streaming.ingest import stage_landing
+from driftwood.sources.tables import DOC_LINES_SCHEMA, doc_lines, load_table
+from driftwood.streaming.ingest import read_batches, stage_landing
 from driftwood.streaming.sync import SyncPaths, quarantine_rows, sync_collection, target_rows
 
 REPORT_SCHEMA = "job_name string, status string, reason string, rows_written bigint, rows_quarantined bigint"
 
-# Upper bound on registered jobs handled in one run (the registry is metadata).
 
+def stage_new(spark: SparkSession, rows: DataFrame, landing_dir: str) -> None:
+    """Land the copies of lines that ``landing_dir`` doesn't hold yet."""
+    landed = read_batches(spark, landing_dir, DOC_LINES_SCHEMA).select("file_name", "line_no", "landed_at").distinct()
+    fresh = rows.join(landed, ["file_name", "line_no", "landed_at"], "left_anti").persist()
+    try:
+        if not fresh.isEmpty():
+            stage_landing(fresh, landing_dir)
+    finally:
+        fresh.unpersist()
 
-def run_registered_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+
+
+def run_registered_jobs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """One row per registered job: 'ran' with rows written and quarantined, or
     'rejected' with the first reason it cannot run.  Jobs run one after another,
-    each on its own checkpoint; a failing job is reported and the others go on."""
+    each on its own checkpoint; a failing job is reported and the others go on.
+
+    Checkpoints and targets lie under ``root``, in a folder for each job; a later run with the same ``root``
+    takes only lines that landed since, and its report counts all that the targets hold.  Without ``root`` the run starts afresh.
+    """
     checks = validate_job_options(spark, base_dir)
     registry = (load_table(spark, base_dir, "sync_jobs").join(checks, "job_name")
                 .orderBy("job_name").collect())
-    root = workspace.run_dir(spark, "run_registered_jobs")
+    root = root or workspace.run_dir(spark, "run_registered_jobs")
     staged: dict[str, str] = {}
     report = []
     for job in registry:
@@ -39,7 +53,7 @@ def run_registered_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
             schema = load_schema(spark, base_dir, job["schema_name"])
             if ns not in staged:
                 staged[ns] = os.path.join(root, "landing", ns)
-                stage_landing(doc_lines(spark, base_dir).where(F.col("ns") == ns), staged[ns])
+                stage_new(spark, doc_lines(spark, base_dir).where(F.col("ns") == ns), staged[ns])
             paths = SyncPaths(os.path.join(root, "jobs", job["job_name"]))
             sync_collection(spark, staged[ns], paths, schema, ns, target_kind=job["target_kind"])
             written = target_rows(spark, paths, schema).count()

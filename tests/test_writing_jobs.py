@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from driftwood.operators import coerce, joins, replicate
-from driftwood.streaming.jobs import current_version, merge_by_id, merge_into_lake_table
+from driftwood.streaming.jobs import current_version, merge_by_id, merge_into_lake_table, preview_collection_to_console
+from driftwood.streaming.registry import run_registered_jobs
 
 
 def test_merging_keeps_the_latest_line_of_each_id(spark, tmp_path):
@@ -43,3 +44,25 @@ def test_loss_report_counts_each_value_once_per_target(spark, small):
     rows = coerce.conversion_loss_report(spark, small).toPandas()
     assert (rows.groupby("stored_type").n_values.nunique() == 1).all() and (rows.n_changed <= rows.n_values).all()
     assert (rows[(rows.stored_type == "double") & (rows.target == "double")].n_changed == 0).all()
+
+
+def test_second_run_of_registered_jobs_writes_nothing_more(spark, small, tmp_path):
+    def files():
+        return {p for kind in ("target", "quarantine", "documents") for p in tmp_path.glob(f"jobs/*/{kind}/*")}
+
+    first = sorted(run_registered_jobs(spark, small, str(tmp_path)).collect())
+    written = files()
+    assert written and {r["status"] for r in first} == {"ran", "rejected"}
+    assert sorted(run_registered_jobs(spark, small, str(tmp_path)).collect()) == first
+    assert files() == written
+    lines = spark.read.parquet(f"{small}/doc_lines.parquet").select("ns", "file_name", "line_no").distinct()
+    per_ns = {r["ns"]: r["count"] for r in lines.groupBy("ns").count().collect()}
+    jobs = spark.read.parquet(f"{small}/sync_jobs.parquet").collect()
+    names = {j["job_name"]: f"{j['database']}.{j['collection']}" for j in jobs}
+    assert all(r["rows_written"] + r["rows_quarantined"] == per_ns.get(names[r["job_name"]], 0)
+               for r in first if r["status"] == "ran")
+
+
+def test_preview_shows_every_batch(spark, small, capsys):
+    rows = preview_collection_to_console(spark, small, 2)
+    assert rows.count() > 0 and capsys.readouterr().out.count("Batch: ") == 2
