@@ -21,6 +21,7 @@ format ``document-collection``.
 from __future__ import annotations
 
 import importlib
+import itertools
 import json
 import sys
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceStreamReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
@@ -43,6 +45,9 @@ RAW_SCHEMA = "position bigint, value string"
 # Upper bound on the documents one task reads.
 DEFAULT_PARTITION_SIZE = 100_000
 
+# Documents that a task sends to the database at a time.
+WRITE_BATCH = 1_000
+
 
 class ShrinkingCollectionError(RuntimeError):
     """The document count fell between polls: the collection is not append-only."""
@@ -81,7 +86,7 @@ class _DriverClient:
 
     def read(self, start: int, end: int):
         opts = self._json_util.CANONICAL_JSON_OPTIONS
-        cursor = self._coll.find({}, skip=start, limit=end - start)
+        cursor = self._coll.find({}, skip=start, limit=end - start, sort=[("$natural", 1)])
         try:
             for doc in cursor:
                 yield self._json_util.dumps(doc, json_options=opts)
@@ -191,21 +196,40 @@ class CollectionWriter(DataSourceWriter):
 
     def write(self, iterator) -> WriteCounts:
         client = make_client(self.conn)
-        with_id, without_id = [], []
-        for row in iterator:
-            text = row["value"]
-            doc = json.loads(text)
-            if doc.get("_id") is not None:
-                with_id.append(text)
-            elif "_id" in doc:
-                # A null _id is left to the database to assign, as for an absent one.
-                del doc["_id"]
-                without_id.append(json.dumps(doc, ensure_ascii=False))
-            else:
-                without_id.append(text)
-        client.replace_by_id(with_id)
-        client.insert(without_id)
-        return WriteCounts(len(with_id), len(without_id))
+        replaced = inserted = 0
+        rows = iter(iterator)
+        while batch := [row["value"] for row in itertools.islice(rows, WRITE_BATCH)]:
+            with_id, without_id = [], []
+            for text in batch:
+                doc = json.loads(text)
+                if doc.get("_id") is not None:
+                    with_id.append(text)
+                elif "_id" in doc:
+                    # A null _id is left to the database to assign, as for an absent one.
+                    del doc["_id"]
+                    without_id.append(json.dumps(doc, ensure_ascii=False))
+                else:
+                    without_id.append(text)
+            if with_id:
+                client.replace_by_id(with_id)
+            if without_id:
+                client.insert(without_id)
+            replaced, inserted = replaced + len(with_id), inserted + len(without_id)
+        return WriteCounts(replaced, inserted)
+
+
+class CollectionStreamWriter(CollectionWriter, DataSourceStreamWriter):
+    """Writes each micro-batch as ``CollectionWriter`` does, at least once.
+
+    Where a micro-batch can hold several versions of an ``_id``, use ``live_sync.collection_writer``, which
+    keeps the latest.
+    """
+
+    def commit(self, messages: list, batchId: int) -> None:
+        """Nothing is left to do: documents are stored as they are written."""
+
+    def abort(self, messages: list, batchId: int) -> None:
+        """Documents already written stay, and are replaced when the batch runs again."""
 
 
 class DocumentCollectionSource(DataSource):
@@ -237,3 +261,6 @@ class DocumentCollectionSource(DataSource):
 
     def writer(self, schema, overwrite: bool) -> CollectionWriter:
         return CollectionWriter(self._conn())
+
+    def streamWriter(self, schema, overwrite: bool) -> CollectionStreamWriter:
+        return CollectionStreamWriter(self._conn())

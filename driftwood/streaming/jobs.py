@@ -316,8 +316,14 @@ def sync_waves(spark: SparkSession, waves: list[DataFrame], schema: T.StructType
 
 
 def daily_totals(table: DataFrame, ts: str, kind: str, value: str) -> DataFrame:
-    """Per (UTC day of ``ts``, ``kind``): rows and the exact sum of ``value`` rounded
-    half-up to cents, as a double (null when every value is null)."""
+    """Per (UTC day of ``ts``, ``kind``): rows and the sum of ``value`` as a double, null when every value is null.
+
+    Values are rounded half-up to cents and summed exactly.  Those too large for cents, infinite or not a number
+    are summed as doubles.
+    """
     cents = F.col(value).try_cast("decimal(28,2)")
+    others = F.sum(F.when(cents.isNull(), F.col(value).cast("double")))
+    exact = F.sum(cents).cast("double")
+    total = F.when(others.isNull(), exact).otherwise(others + F.coalesce(exact, F.lit(0.0)))
     return (table.groupBy(bson.col(bson.utc_date(ts)).alias("event_day"), F.col(kind).alias("event_type"))
-            .agg(F.count(F.lit(1)).alias("n_events"), F.sum(cents).cast("double").alias("total_value")))
+            .agg(F.count(F.lit(1)).alias("n_events"), total.alias("total_value")))

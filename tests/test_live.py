@@ -100,6 +100,22 @@ def test_writer_replaces_by_id_and_inserts_the_rest(live, tmp_path):
     assert len([d for d in stored if "_id" not in d]) == 2
 
 
+def test_streams_write_into_a_collection(live, tmp_path):
+    source, target = tmp_path / "things.jsonl", tmp_path / "target.jsonl"
+    _write(source, [{"_id": i % 2000, "n": i} for i in range(2500)])
+    _write(target, [{"_id": 7, "n": -1}, {"_id": "other"}])
+
+    def run():
+        (live.readStream.format("stub-collection").options(**_options(source)).load().select("value")
+         .writeStream.format("stub-collection").options(**_options(target)).option("checkpointLocation", str(tmp_path / "chk"))
+         .trigger(availableNow=True).start().awaitTermination())
+
+    for _ in range(2):
+        run()
+        stored = {d["_id"]: d.get("n") for d in map(json.loads, target.read_text().splitlines())}
+        assert stored == {i: i + 2000 if i < 500 else i for i in range(2000)} | {"other": None}
+
+
 def test_collection_stream_job_reports_batch_ranges(live, tmp_path):
     import stub_collection
     from driftwood.streaming import live_sync

@@ -1,6 +1,7 @@
 """Number and date rules on extreme values, against exact Python arithmetic."""
 
 import json
+import math
 import random
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 
 from driftwood.functions import bson
 from driftwood.operators.coerce import differ
+from driftwood.streaming.jobs import daily_totals
 
 
 def stored(spark, key, texts):
@@ -59,3 +61,10 @@ def test_dates_beyond_timestamps_are_null(spark):
 def test_changes_are_exact(text, real, whole, broken, want):
     columns = pa.array([text]), pa.array([real]), pa.array([[whole]]), pa.array([[broken]])
     assert differ(*columns).to_pylist() == [want]
+
+
+def test_daily_totals_leave_no_value_out(spark):
+    rows = spark.sql("""SELECT timestamp '2026-03-01 10:00:00' AS at, kind, value FROM VALUES ('a', 0.1D), ('a', 0.2D),
+        ('b', 1e27D), ('b', 1.0D), ('c', CAST(null AS double)), ('d', CAST('NaN' AS double)) AS t(kind, value)""")
+    totals = {r["event_type"]: r["total_value"] for r in daily_totals(rows, "at", "kind", "value").collect()}
+    assert totals["a"] == 0.3 and totals["b"] == 1e27 and totals["c"] is None and math.isnan(totals["d"])
