@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 STEP, LOWEST, HIGHEST = 0.005, -3.0, 4.0
 
 
-def isotonic(scored: DataFrame, score: str = "score", label: str = "label") -> tuple[np.ndarray, np.ndarray]:
-    """(scores, probabilities) to interpolate between, from all rows of ``scored``.
+def isotonic(scored: DataFrame, score: str = "score", label: str = "label",
+             weight: str = "weight") -> tuple[np.ndarray, np.ndarray]:
+    """(scores, probabilities) to interpolate between, from all rows of ``scored``, each counted by its weight.
 
     Neighbouring steps are pooled until the share of positive rows rises throughout.  Without rows there is one
     point, of probability 0.5.
     """
     place = F.round(F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), F.col(score))) / STEP)
-    counts = scored.groupBy(place.alias("at")).agg(F.count(F.lit(1)), F.sum(F.col(label).cast("double"))).orderBy("at")
+    counts = scored.groupBy(place.alias("at")).agg(F.sum(weight), F.sum(F.col(label) * F.col(weight))).orderBy("at")
     pools: list[list[float]] = []  # rows, positive rows, sum of scores
     for at, rows, positive in counts.collect():
         pools.append([rows, positive, at * STEP * rows])

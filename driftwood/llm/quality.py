@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.calibration import isotonic
-from driftwood.llm.labels import bucket_of
+from driftwood.llm.labels import bucket_of, weighted
 from driftwood.llm.tables import corpus_table, kept
 
 #: Random features, the kernel's width in standard deviations of the statistics, ridge penalty per row.
@@ -87,15 +87,17 @@ class QualityModel:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> QualityModel:
-        """Learns from ``rows`` of (statistics, label).  Without rows, every text scores 0.5."""
+        """Learns from ``rows`` of (statistics, label), by ``weight`` if they have one.  Without rows, every text scores 0.5."""
+        rows = weighted(rows)
         first = rows.first()
         model = cls(len(first["statistics"]) if first else len(statistics("")))
         if not first:
             return model
         each = [F.col("statistics")[k] for k in range(len(model.mean))]
-        spread = rows.agg(F.count(F.lit(1)), *map(F.avg, each), *map(F.stddev_pop, each)).first()
-        model.mean = np.array(spread[1:1 + len(each)], float)
-        model.scale = np.maximum(np.array(spread[1 + len(each):], float), 1e-6)
+        n, *spread = rows.agg(F.sum("weight"), *(F.sum(x * F.col("weight")) for x in each),
+                              *(F.sum(x * x * F.col("weight")) for x in each)).first()
+        model.mean, squares = np.array(spread, float).reshape(2, -1) / n
+        model.scale = np.maximum(np.sqrt(np.maximum(squares - model.mean ** 2, 0)), 1e-6)
         upper = np.triu_indices(FEATURES + 2)
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,15 +105,15 @@ class QualityModel:
             for batch in batches:
                 if len(batch):
                     z = np.hstack([model.features(np.stack(batch["statistics"])), batch[["label"]].to_numpy(float)])
-                    total += z.T @ z
+                    total += (z.T * batch["weight"].to_numpy(float)) @ z
             yield pd.DataFrame({"i": upper[0], "j": upper[1], "v": total[upper]})
 
         both = np.zeros((FEATURES + 2, FEATURES + 2))
-        summed = rows.select("statistics", "label").mapInPandas(sums, "i int, j int, v double")
+        summed = rows.select("statistics", "label", "weight").mapInPandas(sums, "i int, j int, v double")
         found = summed.groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
         both[found["i"], found["j"]] = both[found["j"], found["i"]] = found["v"]
-        model.weights = np.linalg.solve(both[:-1, :-1] + PENALTY * spread[0] * np.eye(FEATURES + 1) / FEATURES, both[:-1, -1])
-        model.steps = isotonic(rows.select(model.raw(F.col("statistics")).alias("score"), "label"))
+        model.weights = np.linalg.solve(both[:-1, :-1] + PENALTY * n * np.eye(FEATURES + 1) / FEATURES, both[:-1, -1])
+        model.steps = isotonic(rows.select(model.raw(F.col("statistics")).alias("score"), "label", "weight"))
         return model
 
 
@@ -127,10 +129,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score as acceptable, by a model of ``labelled`` (text, label) rows.
+    """The rows of ``docs`` that score as acceptable, by a model of ``labelled`` (text, label) rows, weighted or not.
 
     Null and empty texts are scored like any other; repeated rows share their fate.
     """
-    rows = kept(labelled.where("label is not null").select(with_statistics(labelled).alias("statistics"), "label"), "statistics")
+    labelled = weighted(labelled)
+    rows = kept(labelled.where("label is not null").select(
+        with_statistics(labelled).alias("statistics"), "label", "weight"), "statistics")
     model = QualityModel.fit(rows)
     return docs.where(model.score(with_statistics(docs)) >= ACCEPTED)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.calibration import isotonic
-from driftwood.llm.labels import bucket_of, labelled_sample
+from driftwood.llm.labels import bucket_of, labelled_sample, weighted
 from driftwood.llm.tables import corpus_table, kept
 
 #: Ordinary texts, and characters of each, that the common part of both dictionaries is trained on.
@@ -115,10 +115,10 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> ToxicityModel:
-        """Learns from rows of (text, label), of which one of each family of copies counts."""
+        """Learns from rows of (text, label), by ``weight`` if they have one; one of each family of copies counts."""
         first_line = F.array_min(F.transform(F.split("text", r"(?<=[.!?\n])"), lambda s: F.xxhash64(s)))
-        rows = kept(labelled.where("text is not null").groupBy(first_line.alias("family"), "label").agg(
-            F.min("text").alias("text")).withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2)))
+        rows = kept(weighted(labelled).where("text is not null").groupBy(first_line.alias("family"), "label").agg(
+            F.min("text").alias("text"), F.max("weight").alias("weight")).withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2)))
             .repartition(LEARNING_TASKS, "family"), "labelled")
         learn, check = rows.where("half = 0"), rows.where("half = 1")
         ordinary = [r[0].lower().encode("utf-8", "surrogatepass") for r in learn.where("label = 0").orderBy(
@@ -134,7 +134,7 @@ class ToxicityModel:
         size = check.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
         odds = np.log((seen["toxic"] + 0.1) / (size[0] + 1)) - np.log((seen["ordinary"] + 1) / (size[1] + 1))
         model.evidence = dict(zip(seen["window"].tolist(), odds.astype(float)))
-        model.steps = isotonic(check.select(model.score(F.col("text"), calibrated=False).alias("score"), "label"))
+        model.steps = isotonic(check.select(model.score(F.col("text"), calibrated=False).alias("score"), "label", "weight"))
         return model
 
 
@@ -180,5 +180,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def civil_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that don't score as toxic, by a model of ``labelled`` (text, label) rows."""
+    """The rows of ``docs`` that don't score as toxic, by a model of ``labelled`` (text, label) rows, weighted or not."""
     return docs.where(ToxicityModel.fit(labelled).score(F.col("text")) < TOXIC)

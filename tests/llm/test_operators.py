@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.llm import mixing, neighbours, packing, quality, quotes, sharding, simhash, token_files, toxicity
+from driftwood.llm import labels, mixing, neighbours, packing, quality, quotes, sharding, simhash, token_files, toxicity
 from driftwood.llm.merkle import edited_paragraphs, leaves, likeness, merkle_tree
 from driftwood.llm.tokens import TextEncoder, tokenizer_file
 
@@ -146,3 +146,18 @@ def test_models_tell_classes_apart_and_take_any_text(spark, docs):
     for keep in (toxicity.civil_documents, quality.good_documents):
         assert keep(docs, good).columns == docs.columns
         assert 0 <= keep(docs, good.limit(0)).count() <= docs.count()
+
+
+def test_scores_mean_the_same_when_a_class_is_sampled(spark, monkeypatch):
+    # Texts of the same words in any order: nothing tells the classes apart, so a score is the share of label 1.
+    rng = np.random.default_rng(4)
+    rows = [(k, " ".join(rng.permutation(["one", "two", "three", "four", "five", "six", "seven", "eight"]))) for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("label"))
+    monkeypatch.setattr(labels, "SAMPLE_ROWS", 80)
+    sample = labels.labelled_sample(docs, classes)
+    assert sample.count() == 160 and abs(sample.agg(F.sum("weight")).first()[0] - 160) < 1e-6
+    toxic = docs.limit(1).select(toxicity.ToxicityModel.fit(sample).score(F.col("text"))).first()[0]
+    measured = sample.select(quality.with_statistics(sample).alias("statistics"), "label", "weight")
+    good = measured.limit(1).select(quality.QualityModel.fit(measured).score(F.col("statistics"))).first()[0]
+    assert 0.05 < toxic < 0.2 and 0.05 < good < 0.2
