@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts the documents into training sequences of power-of-two lengths."""
-    return packing.sequence_places(packing.pack(docs, tokenizer_file("word_bpe_49k.json")))
+    """Cuts the documents into training sequences of power-of-two lengths, each with its token ids."""
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from driftwood.llm import labels, mixing, neighbours, packing, quality, quotes, sharding, simhash, token_files, toxicity
 from driftwood.llm.merkle import edited_paragraphs, leaves, likeness, merkle_tree
 from driftwood.llm.tokens import TextEncoder, tokenizer_file
@@ -92,6 +93,13 @@ def test_packing_cuts_documents_into_powers_of_two(docs):
     assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first()).all()
 
 
+def test_pipeline_ends_in_sequences_that_hold_their_tokens(spark, docs):
+    last = corpus_pipeline.STAGES[-1][1](spark, docs.where("doc_id < 5").dropDuplicates(["doc_id"]), "").toPandas()
+    texts = {r.doc_id: r.text for r in docs.where("doc_id < 5").collect()}
+    encoder, end = TextEncoder(tokenizer_file("word_bpe_49k.json")), np.array([packing.END_ID], "<u4").tobytes()
+    ids = {k: b"".join(map(bytes, g.sort_values("start").ids)) for k, g in last.groupby("doc_id")}
+    assert ids == {k: x + end for k, x in zip(texts, encoder.encode(texts.values()))}
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.select("doc_id", "lang", "source", "n_chars"), ["source", "n_chars"], ["doc_id"], 7).toPandas()
     sizes = placed.groupby("shard").size()
