@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.calibration import isotonic
+from driftwood.llm.components import components
 from driftwood.llm.labels import bucket_of, labelled_sample, weighted
+from driftwood.llm.simhash import MAX_DISTANCE, simhash
 from driftwood.llm.tables import corpus_table, kept
+from driftwood.llm.vantage import near_links
 
 #: Ordinary texts, and characters of each, that the common part of both dictionaries is trained on.
 BASE_TEXTS, BASE_CHARS, BASE_BYTES = 1_500, 3_000, 12_000
@@ -115,11 +118,12 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> ToxicityModel:
-        """Learns from rows of (text, label), by ``weight`` if they have one; one of each family of copies counts."""
-        first_line = F.array_min(F.transform(F.split("text", r"(?<=[.!?\n])"), lambda s: F.xxhash64(s)))
-        rows = kept(weighted(labelled).where("text is not null").groupBy(first_line.alias("family"), "label").agg(
-            F.min("text").alias("text"), F.max("weight").alias("weight")).withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2)))
-            .repartition(LEARNING_TASKS, "family"), "labelled")
+        """Learns from rows of (text, label), by ``weight`` if they have one.
+
+        Words are learned from one text of each family of near copies; scores are calibrated to the share of all rows.
+        """
+        rows = kept(families(weighted(labelled).where("text is not null"))
+                    .withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2))).repartition(LEARNING_TASKS, "family"), "labelled")
         learn, check = rows.where("half = 0"), rows.where("half = 1")
         ordinary = [r[0].lower().encode("utf-8", "surrogatepass") for r in learn.where("label = 0").orderBy(
             "family").limit(BASE_TEXTS).select(F.substring("text", 1, BASE_CHARS)).collect()]
@@ -138,6 +142,15 @@ class ToxicityModel:
         return model
 
 
+def families(labelled: DataFrame) -> DataFrame:
+    """(family, label, text, weight): one text of each label and group of near copies, with the weight of all of them."""
+    texts = kept(labelled.select("text", "label", "weight", simhash(F.col("text")).alias("fingerprint")), "labelled_texts")
+    roots = components(near_links(texts.select("fingerprint").distinct(), MAX_DISTANCE), "labelled_families")
+    return (texts.join(roots, texts["fingerprint"] == roots["node"], "left")
+            .groupBy(F.coalesce("root", "fingerprint").alias("family"), "label")
+            .agg(F.min("text").alias("text"), F.sum("weight").alias("weight")))
+
+
 def leaning_words(rows: DataFrame) -> tuple[list[str], list[str]]:
     """The windows that speak most clearly for a toxic text, and as many that are frequent in the others."""
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda w: w != "")

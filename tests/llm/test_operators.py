@@ -169,3 +169,12 @@ def test_scores_mean_the_same_when_a_class_is_sampled(spark, monkeypatch):
     measured = sample.select(quality.with_statistics(sample).alias("statistics"), "label", "weight")
     good = measured.limit(1).select(quality.QualityModel.fit(measured).score(F.col("statistics"))).first()[0]
     assert 0.05 < toxic < 0.2 and 0.05 < good < 0.2
+
+
+def test_only_near_copies_are_learned_from_as_one_text(spark):
+    # Remarks made up for this test.
+    short = [(f"remark{k} about topic{k}.", k % 2, 1.0) for k in range(60)]
+    long = " ".join(f"word{k}" for k in range(400))
+    copies = [(long + " end.", 0, 1.0), (long.upper() + "  end.", 0, 2.0), (long + " end.", 1, 1.0)]
+    found = toxicity.families(spark.createDataFrame(short + copies, "text string, label int, weight double")).toPandas()
+    assert len(found) == 62 and found.family.nunique() == 61 and found.weight.sum() == 64
