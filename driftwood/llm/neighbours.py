@@ -38,10 +38,11 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return (sides @ (1 << np.arange(BITS)[::-1])).T
 
-    def candidates(self, queries: np.ndarray):
-        """For each query, the rows that share its longest prefixes.
+    def candidates(self, queries: np.ndarray, least: int):
+        """For each query, the rows that share its longest prefixes: ``least`` different ones, or all if there are fewer.
 
-        Starts at the longest match and goes up all trees at once, a bit at a time, until they hold enough rows.
+        Starts at the longest match and goes up all trees at once, a bit at a time, until they hold enough rows in
+        sum and one of them holds ``least``.
         """
         codes = self.hashes(np.hstack([queries, np.zeros((len(queries), 1))]))
         wanted = MATCHES * len(self.vectors)
@@ -55,7 +56,8 @@ class PrefixForest:
                 prefix = codes[t, open_] & ~span
                 low[t, open_] = np.searchsorted(self.codes[t], prefix)
                 high[t, open_] = np.searchsorted(self.codes[t], prefix | span, side="right")
-            open_ &= (high - low).sum(0) < wanted
+            held = high - low
+            open_ &= (held.sum(0) < wanted) | (held.max(0) < min(least, len(self.vectors)))
         for q in range(len(queries)):
             found = np.zeros(len(self.vectors), bool)
             for t in range(TREES):
@@ -79,7 +81,7 @@ def nearest_in_shard(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         ends = np.cumsum(np.bincount(which.ravel()))
         forest = PrefixForest(distinct)
         found = []
-        for asked, vector, near in zip(asking, queries, forest.candidates(queries)):
+        for asked, vector, near in zip(asking, queries, forest.candidates(queries, k + 1)):
             rough = distinct[near] @ vector
             least = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k + 1 else -np.inf
             for at in near[rough >= least - 1e-9 * (1 + abs(least) if np.isfinite(least) else 1)]:

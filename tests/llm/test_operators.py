@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,15 @@ def test_neighbours_match_brute_force(spark):
     assert found.query_id.nunique() == 20 and hits >= 0.9 * 100
 
 
+@pytest.mark.parametrize("n", [2, 19, 21, 40])
+def test_few_vectors_still_have_their_neighbours(n):
+    vectors = np.random.default_rng(n).normal(size=(n, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = pd.DataFrame({"id": [*range(n)] * 2, "vector": [*vectors] * 2, "is_query": [False] * n + [True] * n})
+    found = neighbours.nearest_in_shard(rows, 20)
+    assert (found.groupby("query_id").size() == min(20, n - 1)).all() and found.query_id.nunique() == n
+
+
 def test_models_tell_classes_apart_and_take_any_text(spark, docs):
     # Insults and junk made up for this test.
     rng = np.random.default_rng(3)
