@@ -20,6 +20,8 @@ from driftwood.llm.vantage import near_links
 
 #: Ordinary texts, and characters of each, that the common part of both dictionaries is trained on.
 BASE_TEXTS, BASE_CHARS, BASE_BYTES = 1_500, 3_000, 12_000
+#: Pieces that these characters are taken in from a longer text.
+BASE_PIECES = 10
 #: Words that one dictionary gets for itself, and how clearly (log-likelihood ratio, texts) they must lean to a class.
 OWN_WORDS, CLEAR, LEAST_TEXTS = 400, 15.0, 4
 #: A window is a word, or its first letters, which all forms of an inflected word share.
@@ -126,7 +128,7 @@ class ToxicityModel:
                     .withColumn("half", F.pmod(F.xxhash64("family"), F.lit(2))).repartition(LEARNING_TASKS, "family"), "labelled")
         learn, check = rows.where("half = 0"), rows.where("half = 1")
         ordinary = [r[0].lower().encode("utf-8", "surrogatepass") for r in learn.where("label = 0").orderBy(
-            "family").limit(BASE_TEXTS).select(F.substring("text", 1, BASE_CHARS)).collect()]
+            "family").limit(BASE_TEXTS).select(spread_pieces(F.col("text"), F.col("family"))).collect()]
         try:
             base = zstandard.train_dictionary(BASE_BYTES, ordinary, level=LEVEL).as_bytes()
         except zstandard.ZstdError:  # too few texts to train on
@@ -142,6 +144,17 @@ class ToxicityModel:
         return model
 
 
+def spread_pieces(text: Column, seed: Column) -> Column:
+    """BASE_CHARS characters of each text: one piece from every tenth of it, at a place picked by a hash of ``seed``."""
+    part, size = F.floor(F.length(text) / BASE_PIECES).cast("int"), BASE_CHARS // BASE_PIECES
+
+    def piece(k: Column) -> Column:
+        return F.substring(text, (k * part + F.pmod(F.xxhash64(seed, k), part - size + 1) + 1).cast("int"), F.lit(size))
+
+    return F.when(F.length(text) <= BASE_CHARS, text).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BASE_PIECES - 1)), piece), ""))
+
+
 def families(labelled: DataFrame) -> DataFrame:
     """(family, label, text, weight): one text of each label and group of near copies, with the weight of all of them."""
     texts = kept(labelled.select("text", "label", "weight", simhash(F.col("text")).alias("fingerprint")), "labelled_texts")

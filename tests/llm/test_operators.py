@@ -188,3 +188,11 @@ def test_only_near_copies_are_learned_from_as_one_text(spark):
     copies = [(long + " end.", 0, 1.0), (long.upper() + "  end.", 0, 2.0), (long + " end.", 1, 1.0)]
     found = toxicity.families(spark.createDataFrame(short + copies, "text string, label int, weight double")).toPandas()
     assert len(found) == 62 and found.family.nunique() == 61 and found.weight.sum() == 64
+
+
+def test_training_pieces_come_from_the_whole_text(spark):
+    text = "".join(chr(0x4E00 + k) for k in range(20_000))
+    rows = spark.createDataFrame([(text, 1), (text[:50], 2), (text[:3_001], 3)], "text string, seed long")
+    long, short, edge = [r[0] for r in rows.select(toxicity.spread_pieces(F.col("text"), F.col("seed"))).collect()]
+    assert short == text[:50] and len(long) == len(set(long)) == len(edge) == 3_000
+    assert {(ord(c) - 0x4E00) // 2_000 for c in long} == set(range(10))
