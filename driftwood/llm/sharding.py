@@ -43,19 +43,34 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A number that orders as the column does: strings count by their first six bytes, null lowest."""
+def string_cell(df: DataFrame, name: str, bits: int) -> Column:
+    """How many of the column's quantiles each string lies above; null is lowest.
+
+    Whole strings are sorted and compared, so values that begin alike are told apart.  Equal ones are spread over
+    tasks; only the quantiles reach the driver.
+    """
+    rows = df.count()
+    at = {-(-k * rows >> bits) - 1 for k in range(1, 1 << bits)}
+    placed = positioned(df.select(F.col(name).alias("value"), F.monotonically_increasing_id().alias("row")),
+                        [F.col("value"), F.col("row")], job="quantiles")
+    cuts = {r[0] for r in placed.where(F.col("position").isin(at)).select("value").collect()}
+    texts = F.array(*map(F.lit, sorted(cuts - {None}))).cast("array<string>")
+    above = F.size(F.filter(texts, lambda cut: cut < F.col(name)))
+    return F.when(F.col(name).isNull(), 0).otherwise(above + int(None in cuts))
+
+
+def as_number(df: DataFrame, name: str, bits: int) -> Column:
+    """A number that orders as the column does, null lowest; strings count by the quantiles that they lie between."""
     if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+        return string_cell(df, name, bits).cast("double")
     return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
 
 
 def curve_index(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """Hilbert index of each row over ``dimensions``, each cut at its quantiles over all rows."""
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(as_number(df, d), shares, 10_000).alias(f"d{i}")
-                    for i, d in enumerate(dimensions))).first()
+    numbers = [as_number(df, d, bits) for d in dimensions]
+    cuts = df.agg(*(F.percentile_approx(x, shares, 10_000).alias(f"d{i}") for i, x in enumerate(numbers))).first()
     edges = [np.unique(np.array(c or [], float)) for c in cuts]
 
     @F.pandas_udf("long")
@@ -63,7 +78,7 @@ def curve_index(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Colum
         cells = np.stack([np.searchsorted(e, c.to_numpy(float)) for e, c in zip(edges, columns)], axis=1)
         return pd.Series(hilbert_index(cells, bits))
 
-    return index(*(as_number(df, d) for d in dimensions))
+    return index(*numbers)
 
 
 def shard(docs: DataFrame, dimensions: list[str], order: list[str], shards: int = SHARDS) -> DataFrame:

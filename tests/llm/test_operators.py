@@ -108,6 +108,13 @@ def test_shards_are_even_and_slots_gapless(docs):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in placed.groupby("shard"))
 
 
+def test_shards_tell_strings_apart_that_begin_alike(spark):
+    names = [None, "common_crawl_a", "common_crawl_b", "common_crawl_c"]
+    rows = spark.createDataFrame([(k, names[k % 4]) for k in range(200)], "doc_id long, source string")
+    placed = sharding.shard(rows, ["source"], ["doc_id"], 4).toPandas()
+    assert [set(g.source.fillna("none")) for _, g in placed.groupby("shard")] == [{n or "none"} for n in names]
+
+
 def test_trees_locate_edits(spark):
     text = "One. Two.\nThree.\n\nFour.\nFive."
     cases = [(text, text.replace("Five", "5"), [(1, 1)]), (text, text, []), (None, "", []), (text, text + "\nSix.", [(1, 1), (1, 2)])]
