@@ -50,5 +50,5 @@ def test_likeness_adds_what_patterns_miss(spark):
 
 def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(None,)], "text string")
-    assert len(SkipChain.fit(rows.limit(0)).found([f"{CARD} 10.0.0.1"])[0]) == 2
+    assert len(SkipChain.fit(rows.limit(0)).found([f"{CARD}, 10.0.0.1"])[0]) == 2
     assert [len(r[0] or []) for r in rows.select(SkipChain.fit(rows).spans(F.col("text"))).collect()] == [0]
