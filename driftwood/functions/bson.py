@@ -13,6 +13,8 @@ Canonical Extended JSON wraps typed values in a one-key object
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,8 +82,9 @@ def trimmed(value: str) -> str:
     return f"btrim({value}, {lit(LINE_WHITESPACE)})"
 
 
-# Stands after a line's text while it is parsed, to show that the whole text was read.
-END_OF_LINE = "end of line"
+# Stands after a line's text while it is parsed, to show that the whole text was read.  It is drawn anew in every
+# process, so no text can hold it.
+END_OF_LINE = f"end of line {secrets.token_hex(16)}"
 
 
 def parse_value(text: str) -> str:
@@ -95,12 +98,23 @@ def parse_value(text: str) -> str:
     return f"get(get(filter(array({pair}), {whole}), 0), 0)"
 
 
+def is_json(text: str) -> str:
+    """Whether a text as a whole is one JSON value by the strict rules, repeated keys allowed."""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parts = f"""from_json(concat('[', {text}, ',"{END_OF_LINE}"]'), 'array<string>', {strict})"""
+    return f"coalesce(exists(array({parts}), p -> size(p) = 2 AND p[1] = '{END_OF_LINE}'), false)"
+
+
 def parse_document(value: str) -> str:
     """VARIANT of a line when it is one JSON object without repeated keys, else null."""
     t = trimmed(value)
     return f"CASE WHEN startswith({t}, '{{') THEN {parse_value(t)} END"
 
 
+# Schema text of an object with one key that starts with '$'; its value is a scalar or a document of up to two levels.
+_ONE_KEY = "^OBJECT<`{key}`: (?:[A-Z]++(?:[(][0-9,]++[)])?|OBJECT<(?:[^<>]|<[^<>]*+>)*+>)>$"
+
+
 def get(doc: str, *keys: str) -> str:
     """The value at an exact key path, as VARIANT; null when absent."""
     return f"try_variant_get({doc}, {lit(_path(*keys))}, 'variant')"
@@ -110,15 +124,17 @@ def get(doc: str, *keys: str) -> str:
 def bson_type(x: str, shape: str | None = None) -> str:
     """Lower snake-case BSON type name of a value; 'absent' when missing, 'null' for null.
 
+    A document is a typed value only when it has exactly that wrapper's keys.
+
     ``shape`` is ``schema_of_variant(x)`` when the caller has it already as a
     column, so that it is computed once.  Relaxed input: a bare integer is int32
     when it fits, else int64; any other bare number is a double.
     """
     s = shape or f"schema_of_variant({x})"
     wrappers = "map(" + ", ".join(f"{lit(k)}, {lit(v)}" for k, v in WRAPPER_TYPES.items()) + ")"
-    first_key = f"regexp_extract({s}, {lit('^OBJECT<`([$][A-Za-z]+)`')}, 1)"
-    with_scope = (f"CASE WHEN startswith({s}, {lit('OBJECT<`$code`')}) AND contains({s}, {lit('`$scope`:')}) "
-                  f"THEN 'javascript_with_scope' END")
+    only_key = f"regexp_extract({s}, {lit(_ONE_KEY.format(key='([$][A-Za-z]+)'))}, 1)"
+    with_scope = (f"CASE WHEN startswith({s}, {lit('OBJECT<`$code`: STRING, `$scope`: OBJECT<')}) "
+                  f"AND size(try_variant_get({x}, '$', 'map<string,variant>')) = 2 THEN 'javascript_with_scope' END")
     return (f"CASE WHEN {x} IS NULL THEN 'absent' "
             f"WHEN {s} = 'VOID' THEN 'null' "
             f"WHEN {s} = 'STRING' THEN 'string' "
@@ -127,7 +143,7 @@ def bson_type(x: str, shape: str | None = None) -> str:
             f"BETWEEN {INT_MIN} AND {INT_MAX} THEN 'int32' ELSE 'int64' END "
             f"WHEN startswith({s}, 'DECIMAL') OR {s} IN ('DOUBLE', 'FLOAT') THEN 'double' "
             f"WHEN startswith({s}, 'ARRAY') THEN 'array' "
-            f"WHEN startswith({s}, 'OBJECT') THEN coalesce({with_scope}, {wrappers}[{first_key}], 'document') "
+            f"WHEN startswith({s}, 'OBJECT') THEN coalesce({wrappers}[{only_key}], {with_scope}, 'document') "
             f"ELSE lower({s}) END")
 
 
@@ -138,15 +154,12 @@ def is_type(x: str, name: str) -> str:
         return f"coalesce({s} = 'STRING', false)"
     if name == "boolean":
         return f"coalesce({s} = 'BOOLEAN', false)"
-    if name == "document":
-        return f"coalesce(startswith({s}, 'OBJECT') AND NOT startswith({s}, {lit('OBJECT<`$')}), false)"
     if name == "array":
         return f"coalesce(startswith({s}, 'ARRAY'), false)"
     key = {v: k for k, v in WRAPPER_TYPES.items()}.get(name)
     if key is None:
         return f"coalesce({bson_type(x)} = {lit(name)}, false)"
-    return (f"coalesce(startswith({s}, {lit(f'OBJECT<`{key}`:')}) "
-            f"AND NOT contains({s}, {lit('`$scope`:')}), false)")
+    return f"coalesce({s} RLIKE {lit(_ONE_KEY.format(key=key.replace('$', '[$]')))}, false)"
 
 
 def is_present(x: str) -> str:
@@ -277,8 +290,8 @@ def instant(ms: str) -> str:
 
 
 def utc_day(ms: str) -> str:
-    """UTC calendar day of an epoch-millisecond instant, independent of the session zone."""
-    return f"date_from_unix_date(CAST(floor({ms} / 86400000) AS int))"
+    """UTC calendar day of an epoch-millisecond instant, independent of the session zone; null beyond what a date can hold."""
+    return f"date_from_unix_date(try_cast(try_subtract({ms}, pmod({ms}, 86400000)) DIV 86400000 AS int))"
 
 
 def utc_date(ts: str) -> str:
@@ -314,10 +327,14 @@ def timestamp_parts(x: str) -> tuple[str, str]:
             f"""try_variant_get({x}, '$["$timestamp"]["i"]', 'bigint')""")
 
 
-def id_text(x: str, t: str) -> str:
-    """Identity text of an _id: ObjectId hex, string text, else canonical Extended JSON."""
+def id_text(x: str, t: str, value: str) -> str:
+    """Identity text of the _id of the document text ``value``: ObjectId hex, string text, else canonical Extended JSON.
+
+    Null when there is no _id; a stored null is an id of its own.
+    """
+    raw = f"get_json_object({value}, '$._id')"
     return (f"CASE WHEN {t} = 'object_id' THEN {oid_hex(x)} WHEN {t} = 'string' THEN {string_value(x)} "
-            f"WHEN {t} IN ('absent', 'null') THEN NULL ELSE to_json({x}) END")
+            f"WHEN {t} = 'null' THEN 'null' WHEN {t} != 'absent' THEN {canonical_json(raw, blank='')} END")
 
 
 # --- text rendering -------------------------------------------------------
@@ -354,6 +371,31 @@ def spaced_json(text: str) -> str:
     return f"regexp_replace({unmarked}, {lit(chr(1))}, ' ')"
 
 
+# A string, a punctuation mark, or a number or word of JSON text.
+_TOKEN = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"|[:,{}\\[\\]]|[^":,{}\\[\\]\\s]+'
+
+
+def canonical_json(text: str, blank: str = " ") -> str:
+    """JSON text of one value as canonical Extended JSON in its own key order, ``blank`` after every ':' and ','.
+
+    Plain numbers and dates of relaxed input get their wrappers.  The numbers that canonical form leaves plain follow
+    "$minKey" or "$maxKey", or stand five or nine tokens after "$timestamp".
+    """
+    key = "CASE WHEN get(ts, i - 1) = ':' THEN get(ts, i - 2) END"
+    wrapped = lambda name, value: f"""concat('{{"{name}":{blank}"', {value}, '"}}')"""
+    millis = f"unix_millis(try_to_timestamp(btrim(t, '\"')))"
+    return (
+        f"get(transform(array(regexp_extract_all({text}, {lit(_TOKEN)}, 0)), ts -> array_join(transform(ts, (t, i) -> "
+        f"CASE WHEN t IN (':', ',') THEN concat(t, '{blank}') "
+        f"""WHEN startswith(t, '"') THEN CASE WHEN {key} = '"$date"' THEN coalesce({wrapped('$numberLong', millis)}, t) ELSE t END """
+        f"WHEN NOT t RLIKE '^-?[0-9]' THEN t "
+        f"""WHEN {key} IN ('"$minKey"', '"$maxKey"') OR '"$timestamp"' IN (get(ts, i - 5), get(ts, i - 9)) THEN t """
+        f"""WHEN {key} = '"$date"' THEN {wrapped('$numberLong', 't')} """
+        f"WHEN t RLIKE '^-?[0-9]+$' AND try_cast(t AS int) IS NOT NULL THEN {wrapped('$numberInt', 't')} "
+        f"WHEN t RLIKE '^-?[0-9]+$' AND try_cast(t AS bigint) IS NOT NULL THEN {wrapped('$numberLong', 't')} "
+        f"ELSE {wrapped('$numberDouble', double_text('CAST(t AS double)'))} END), '')), 0)")
+
+
 def render_scalar_json(x: str, t: str) -> str:
     """Render a non-container value as it appears inside rendered JSON.
 
@@ -385,24 +427,28 @@ def render_scalar_json(x: str, t: str) -> str:
     )
 
 
-def string_rule(x: str, t: str, container_text: str | None = None) -> str:
+def string_rule(x: str, t: str, raw: str | None = None) -> str:
     """Render any stored value as the text of a string column; never fails.
 
     String as is; Int32 and Int64 as digits; Double in Java spelling; ObjectId as
     hex; DateTime as {"$date": ms}; Decimal128 as {"$numberDecimal": "…"};
     anything else as canonical Extended JSON with a space after ':' and ','.
-    ``container_text`` renders documents, arrays and code with scope in stored key
-    order when given; otherwise their keys come out sorted.
+    ``raw``, the value's own JSON text, keeps the stored key order; without it keys come out sorted.
     """
-    containers = container_text or spaced_json(f"to_json({x})")
     pattern, options = (_json_at(x, f'$["$regularExpression"]["{key}"]') for key in ("pattern", "options"))
     return (f"CASE WHEN {t} IN ('absent', 'null') THEN CAST(NULL AS string) "
             f"WHEN {t} = 'string' THEN {string_value(x)} "
             f"WHEN {t} IN ('int32', 'int64') THEN CAST({integer_value(x)} AS string) "
             f"WHEN {t} = 'double' THEN {double_text(double_value(x, t))} "
             f"WHEN {t} = 'object_id' THEN {oid_hex(x)} "
-            f"WHEN {in_list(t, CONTAINER_TYPES)} THEN {containers} "
+            f"WHEN {in_list(t, CONTAINER_TYPES)} THEN {canonical_json(raw or f'to_json({x})')} "
             f"WHEN {t} = 'binary' THEN {spaced_json(f'to_json({x})')} "
             f"WHEN {t} = 'regular_expression' THEN concat({lit('{\"$regularExpression\": {\"pattern\": ')}, {pattern}, "
             f"{lit(', \"options\": ')}, {options}, '}}}}') "
             f"ELSE {render_scalar_json(x, t)} END")
+
+
+def raw_field(value: str, name: str) -> str:
+    """The JSON text of a top-level field of the document text ``value``, keys in stored order."""
+    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+    return f"get_json_object({value}, {lit(f"$['{escaped}']")})"

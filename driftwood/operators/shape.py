@@ -6,7 +6,7 @@ Each field yields a converted value plus two checks:
 
 * ``bad``: the stored types of values whose type is not legal for the declared
   type (elements of arrays and map values included), as an array of names;
-* ``overflow``: a legal number that does not fit its declared decimal.
+* ``overflow``: a legal number or date beyond what its declared type holds.
 
 A line converts when every declared field has no bad value and no overflow.
 
@@ -187,7 +187,7 @@ def container_elements(x: str, dtype: T.DataType, depth: int = 0) -> str:
     return f"transform({b}, {r} -> {packed})"
 
 
-def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: str | None = None,
+def _convert(path: tuple, dtype: T.DataType, refs: dict, raw: str | None = None,
              containers: dict | None = None, depth: int = 0) -> Converted:
     """Convert the value at ``path``; ``refs`` maps paths to (VARIANT, stored type) references.
 
@@ -205,7 +205,7 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: str | N
     numeric_legal = f"({t} IN ('int32', 'int64', 'double') OR ({t} = 'decimal128' AND {bson.decimal_is_finite(x)}))"
 
     if isinstance(dtype, T.StringType):
-        return result(bson.string_rule(x, t, container_text), "true")
+        return result(bson.string_rule(x, t, raw), "true")
     if isinstance(dtype, T.BooleanType):
         return result(f"try_variant_get({x}, '$', 'boolean')", f"{t} = 'boolean'")
     if isinstance(dtype, T.ByteType):
@@ -227,7 +227,8 @@ def _convert(path: tuple, dtype: T.DataType, refs: dict, container_text: str | N
         v = bson.instant(bson.date_millis(x))
         return result(v, f"{t} = 'date_time'", f"({v}) IS NULL")
     if isinstance(dtype, T.DateType):
-        return result(bson.utc_day(bson.date_millis(x)), f"{t} = 'date_time'")
+        v = bson.utc_day(bson.date_millis(x))
+        return result(v, f"{t} = 'date_time'", f"({v}) IS NULL")
     if isinstance(dtype, T.BinaryType):
         return result(bson.binary_bytes(x), f"{t} = 'binary'")
     if isinstance(dtype, T.NullType):
@@ -297,22 +298,16 @@ def shape_frame(docs: DataFrame, schema: T.StructType, keep: list[str] | None =
     second = _select(first, carry, layer_types(quote, paths))
     refs = _refs(quote, paths)
 
-    extra, containers, texts = [], {}, {}
+    extra, containers = [], {}
     for i, (p, dt) in enumerate(paths):
         if isinstance(dt, (T.ArrayType, T.MapType)):
             extra.append((f"_dw_c{i}", container_elements(refs[p][0], dt)))
             containers[p] = f"_dw_c{i}"
-    for f in schema.fields:
-        if keep_key_order and isinstance(f.dataType, T.StringType):
-            texts[f.name] = f"_dw_j{len(texts)}"
-    third = second.select("*", *[F.expr(sql).alias(n) for n, sql in extra], *[
-        top_level_container_text(
-            F.when(bson.col(bson.in_list(refs[(name,)][1], bson.CONTAINER_TYPES)), F.col("value")), name).alias(col)
-        for name, col in texts.items()])
+    third = second.select("*", *[F.expr(sql).alias(n) for n, sql in extra])
 
     values, problems = [], []
     for f in schema.fields:
-        c = _convert((f.name,), f.dataType, refs, texts.get(f.name), containers)
+        c = _convert((f.name,), f.dataType, refs, bson.raw_field("value", f.name) if keep_key_order else None, containers)
         values.append(F.expr(_cast(c.value, f.dataType)).alias(f.name))
         problems.append(_struct([("field_name", lit(f.name)), ("stored_types", c.bad), ("overflow", c.overflow)]))
     failing = f"filter(array({', '.join(problems)}), _dw_q -> size(_dw_q.stored_types) > 0 OR _dw_q.overflow)"

@@ -61,14 +61,11 @@ def only_readable(docs: DataFrame) -> DataFrame:
 def unreadable_reason(value: str = "value") -> Column:
     """Why a line is not a readable document, or null when it is readable.
 
-    Repeated keys are told apart from malformed text by a parser that accepts
-    them (``get_json_object``), so only text that is otherwise valid JSON is
-    reported as 'duplicate_key'.
+    Text that a strict parser rejects is 'not_json'.  An array or a plain value is 'not_object', whatever it
+    holds; an object that is JSON and still can't be read repeats a key.
     """
     t = bson.trimmed(value)
     return bson.col(
         f"CASE WHEN {value} IS NULL THEN 'null' WHEN {t} = '' THEN 'empty' "
         f"WHEN {bson.parse_document(value)} IS NOT NULL THEN CAST(NULL AS string) "
-        f"WHEN {bson.parse_value(t)} IS NOT NULL THEN 'not_object' "
-        f"WHEN get_json_object(concat('[', {t}, ',0]'), '$[1]') = '0' AND startswith({t}, '{{') AND endswith({t}, '}}') "
-        f"THEN 'duplicate_key' ELSE 'not_json' END")
+        f"WHEN NOT {bson.is_json(t)} THEN 'not_json' WHEN startswith({t}, '{{') THEN 'duplicate_key' ELSE 'not_object' END")

@@ -266,10 +266,10 @@ def sessionize(events: DataFrame, gap_ms: int, chunk_ms: int = 86_400_000) -> Da
     labelled = local.join(chunks.select("user_id", "chunk", "continues", "offset"), ["user_id", "chunk"])
     session = (F.col("offset") + F.col("local_session") - F.when(F.col("continues"), 1).otherwise(0))
     return (labelled.groupBy("user_id", session.alias("session"))
-            .agg(F.timestamp_millis(F.min("ms")).alias("session_start"),
-                 F.timestamp_millis(F.max("ms")).alias("session_end"),
+            .agg(F.min("ms").alias("first"), F.max("ms").alias("last"),
                  F.count(F.lit(1)).alias("n_events"), F.countDistinct("type").alias("n_types"))
-            .drop("session"))
+            .select("user_id", bson.col(bson.instant("first")).alias("session_start"),
+                    bson.col(bson.instant("last")).alias("session_end"), "n_events", "n_types"))
 
 
 def user_event_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:

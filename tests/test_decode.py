@@ -56,7 +56,7 @@ def test_string_rule(spark):
             '{"$binary":{"base64":"AQID","subType":"8a"}}', '{"$oid":"619D80800000000000000001"}',
             '{"$timestamp":{"t":1637712000,"i":7}}', '"  héllo "', "true"]
     got = [v for v, _, _ in _values(spark, raws, T.StringType(), keep_key_order=True)]
-    assert got == ["1.0E7", '{"$numberDecimal": "1.5"}', '{"$date": 5}', '{"z": 1, "a": {"$numberLong": "2"}}',
+    assert got == ["1.0E7", '{"$numberDecimal": "1.5"}', '{"$date": 5}', '{"z": {"$numberInt": "1"}, "a": {"$numberLong": "2"}}',
                    '{"$regularExpression": {"pattern": "^a", "options": "i"}}',
                    '{"$binary": {"base64": "AQID", "subType": "8a"}}',
                    "619d80800000000000000001", '{"$timestamp": {"t": 1637712000, "i": 7}}', "  héllo ", "true"]

@@ -8,9 +8,13 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from driftwood.functions import bson
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from driftwood.functions import bson, render, walk
 from driftwood.operators.coerce import differ
-from driftwood.streaming.jobs import daily_totals
+from driftwood.operators.shape import shape_frame
+from driftwood.streaming.jobs import daily_totals, sessionize
 
 
 def stored(spark, key, texts):
@@ -68,3 +72,37 @@ def test_daily_totals_leave_no_value_out(spark):
         ('b', 1e27D), ('b', 1.0D), ('c', CAST(null AS double)), ('d', CAST('NaN' AS double)) AS t(kind, value)""")
     totals = {r["event_type"]: r["total_value"] for r in daily_totals(rows, "at", "kind", "value").collect()}
     assert totals["a"] == 0.3 and totals["b"] == 1e27 and totals["c"] is None and math.isnan(totals["d"])
+
+
+VALUES = {  # stored value: (type, text as a string column)
+    '{"$numberInt":"5"}': ("int32", "5"), '{"$numberInt":"5","u":"kg"}': ("document", '{"$numberInt": "5", "u": "kg"}'),
+    '{"$oid":"5f","name":"x"}': ("document", '{"$oid": "5f", "name": "x"}'),
+    '{"$date":{"$numberLong":"9223372036854775807"}}': ("date_time", '{"$date": 9223372036854775807}'),
+    '{"$code":"f()","$scope":{"b":1,"a":{"$numberLong":"2"}}}':
+        ("javascript_with_scope", '{"$code": "f()", "$scope": {"b": {"$numberInt": "1"}, "a": {"$numberLong": "2"}}}'),
+    '{"$code":"f()","$scope":{},"z":null}': ("document", '{"$code": "f()", "$scope": {}, "z": null}'),
+    '{"b":5,"a":{"$binary":{"base64":"AQ==","subType":"00"}},"c":{"$date":"1970-01-01T00:00:01Z"}}':
+        ("document", '{"b": {"$numberInt": "5"}, "a": {"$binary": {"base64": "AQ==", "subType": "00"}}, "c": {"$date": {"$numberLong": "1000"}}}'),
+    '[1.5,"x:,\\"y",{"$timestamp":{"t":1,"i":2}},{"$minKey":1},3000000000,true]':
+        ("array", '[{"$numberDouble": "1.5"}, "x:,\\"y", {"$timestamp": {"t": 1, "i": 2}}, {"$minKey": 1}, {"$numberLong": "3000000000"}, true]'),
+}
+
+
+def test_types_and_text_of_stored_values(spark):
+    rows = spark.createDataFrame([(v, f'{{"v":{v}}}') for v in VALUES], "v string, value string")
+    rows = rows.withColumn("x", bson.col(bson.get(bson.parse_document("value"), "v"))).withColumn("t", bson.col(bson.bson_type("x")))
+    got = {r[0]: (r[1], r[2]) for r in rows.select("v", "t", bson.col(bson.string_rule("x", "t", bson.raw_field("value", "v")))).collect()}
+    assert got == VALUES
+    for stored_value, expected in VALUES.items():  # the walk over whole documents follows the same rules
+        value = render._parse(stored_value)
+        assert (walk.type_name(value), walk.string_text(value, walk.type_name(value))) == expected
+
+
+def test_extreme_dates_are_violations_or_null(spark):
+    rows = spark.createDataFrame([(f'{{"d":{{"$date":{{"$numberLong":"{ms}"}}}}}}',) for ms in (2 ** 63 - 1, -2 ** 63, -1)], "value string")
+    docs = rows.withColumn("doc", bson.col(bson.parse_document("value")))
+    for kind in (T.DateType(), T.TimestampType()):
+        shaped = shape_frame(docs, T.StructType([T.StructField("d", kind)])).select(F.col("d").isNull(), "_converts").collect()
+        assert [tuple(r) for r in shaped] == [(True, False), (True, False), (False, True)]
+    sessions = sessionize(spark.createDataFrame([(1, 2 ** 63 - 1, "a"), (1, 0, "a")], "user_id long, ms long, type string"), 1000)
+    assert sorted(r["session_start"] is None for r in sessions.collect()) == [False, True]

@@ -12,6 +12,7 @@ def test_text_after_the_first_value_makes_a_line_unreadable(spark):
     # Deliberately corrupted lines, made up for this test.
     cases = {'{"a":1}': None, ' {"a":[1,2]} \r': None, '{"a":1}{"b":2}': "not_json", '{"a":1} junk}': "not_json",
              '{"a":1},{"b":2}': "not_json", '[1]': "not_object", '{"a":1,"a":2}': "duplicate_key", '{"a":': "not_json",
+             '{"a":1},"end of line"] lost }': "not_json", "{'a':1}": "not_json", '{"a":"\t"}': "not_json", '[{"a":1,"a":2}]': "not_object",
              "": "empty", None: "null"}
     rows = spark.createDataFrame([(v,) for v in cases], "value string").select(
         "value", unreadable_reason("value").alias("reason"), bson.col(bson.parse_document("value")).isNotNull().alias("ok"))
