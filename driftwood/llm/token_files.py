@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,12 @@ from driftwood.llm.tokens import encoder, tokenizer_file
 END_ID = 0
 #: Ids in one block.  A block has a grammar of its own and is the most that a reader must hold.
 BLOCK_IDS = 1 << 20
-#: A pair is replaced if it occurs this often in a block; rounds of replacing, new symbols in each.
-LEAST_PAIRS, ROUNDS, ROUND_RULES = 24, 6, 4_096
+#: A pair is replaced if it occurs this often in a block; new symbols in each round; share of a block that a round must save.
+LEAST_PAIRS, ROUND_RULES, LEAST_SAVED = 24, 4_096, 0.03
 #: Pairs are counted in NO_SLOT slots, over which an odd factor spreads them; NO_SLOT takes those that don't count.
 SLOT_BITS, HASH_FACTOR = 18, 0x9E3779B97F4A7C15
 NO_SLOT = 1 << SLOT_BITS
-FORMAT = ("shard int, block int, tokens long, doc_ids array<{id}>, doc_symbols binary, first_rule long, "
+FORMAT = ("shard int, block int, tokens long, first_doc {id}, last_doc {id}, doc_ids array<{id}>, doc_symbols binary, first_rule long, "
           "rules binary, rule_lengths binary, symbols binary")
 
 
@@ -31,15 +32,16 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
     Each round gives the most frequent pairs of neighbours a new symbol each and replaces them from left to right,
     so rules may use those of earlier rounds.  A pair never crosses two documents.  Pairs are counted in a table of
-    hashed slots, without sorting; of pairs that share a slot one is counted, and the next round hashes anew.
+    hashed slots, without sorting; of pairs that share a slot one is counted, and the next round hashes anew.  Rounds
+    end when they would save little.
     """
     first = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    for turn in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    turn = -1
+    while len(symbols) > 1:
+        turn += 1
         pair = symbols[:-1].astype(np.uint64)
         pair <<= np.uint64(32)
         pair |= symbols[1:]
@@ -51,7 +53,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         counts = np.bincount(slot, minlength=NO_SLOT + 1)[:NO_SLOT]
         chosen = np.flatnonzero(counts >= LEAST_PAIRS)
         chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:ROUND_RULES]]
-        if not len(chosen):
+        if counts[chosen].sum() <= LEAST_SAVED * len(symbols):
             break
         name = np.zeros(NO_SLOT + 1, np.uint32)
         name[chosen] = first + len(rules) + np.arange(len(chosen))
@@ -101,7 +103,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, id_col: str
     def block(number: int, doc_ids: list, parts: list[bytes]) -> dict:
         ids = np.frombuffer(b"".join(parts), "<u4")
         symbols, of_docs, rules, first = compress(ids, np.cumsum([len(p) // 4 for p in parts]))
-        return {"shard": TaskContext.get().partitionId(), "block": number, "tokens": len(ids), "doc_ids": doc_ids,
+        return {"shard": TaskContext.get().partitionId(), "block": number, "tokens": len(ids), "first_doc": doc_ids[0],
+                "last_doc": doc_ids[-1], "doc_ids": doc_ids,
                 "doc_symbols": of_docs.astype("<u4").tobytes(), "first_rule": first, "rules": rules.tobytes(),
                 "rule_lengths": rule_lengths(rules, first).tobytes(), "symbols": symbols.tobytes()}
 
@@ -124,12 +127,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, id_col: str
      .mapInPandas(blocks, FORMAT.format(id=id_type)).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str, content: Column | None = None) -> DataFrame:
+def read_document(spark: SparkSession, path: str, doc_id: object) -> DataFrame:
+    """(doc_id, n_tokens, ids) of the documents with that id, from their blocks alone.
+
+    The grammar expands a document's own symbols and no others.
+    """
+    files = spark.read.parquet(path)
+    blocks = files.where((F.col("last_doc") >= F.lit(doc_id)) & (F.col("first_doc").isNull() | (F.col("first_doc") <= F.lit(doc_id))))
+
+    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                symbols, rules = np.frombuffer(b.symbols, np.uint32), np.frombuffer(b.rules, np.uint32).reshape(-1, 2)
+                ends = np.cumsum(np.frombuffer(b.doc_symbols, "<u4"))
+                own = [expand(symbols[ends[k - 1] if k else 0:ends[k]], rules, b.first_rule) for k, x in enumerate(b.doc_ids) if x == doc_id]
+                yield pd.DataFrame({"doc_id": doc_id, "n_tokens": [len(x) for x in own], "ids": [x.tobytes() for x in own]})
+
+    id_type = files.schema["first_doc"].dataType.simpleString()
+    return blocks.mapInPandas(documents, f"doc_id {id_type}, n_tokens long, ids binary")
+
+
+def read_token_files(spark: SparkSession, path: str, checksum: Callable[[bytes], int] | None = None) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document in the files at ``path``; start counts all ids before it.
 
-    ``content``, an expression of the column ``ids``, takes the place of the ids where given.  Starts are joined
-    to what is left then, so a checksum keeps the ids themselves from being shuffled.
+    With ``checksum`` a column of that name takes the place of the ids, which then never leave the tasks that read them.
     """
+    last = "ids binary" if checksum is None else "checksum long"
     files = spark.read.parquet(path)
     id_type = files.schema["doc_ids"].dataType.elementType.simpleString()
 
@@ -144,11 +167,9 @@ def read_token_files(spark: SparkSession, path: str, content: Column | None = No
                 ids, starts = expand(symbols, rules, b.first_rule), np.concatenate([[0], ends[:-1]])
                 yield pd.DataFrame({
                     "shard": b.shard, "block": b.block, "doc_id": list(b.doc_ids), "in_block": starts,
-                    "n_tokens": ends - starts, "ids": [ids[x:y].tobytes() for x, y in zip(starts, ends)]})
+                    "n_tokens": ends - starts, last.split()[0]: [(checksum or bytes)(ids[x:y].tobytes()) for x, y in zip(starts, ends)]})
 
-    found = files.mapInPandas(documents, f"shard int, block int, doc_id {id_type}, in_block long, n_tokens long, ids binary")
-    if content is not None:
-        found = found.select("shard", "block", "doc_id", "in_block", "n_tokens", content)
+    found = files.mapInPandas(documents, f"shard int, block int, doc_id {id_type}, in_block long, n_tokens long, {last}")
     return found.join(block_starts(files), ["shard", "block"]).select(
         "doc_id", (F.col("first") + F.col("in_block")).alias("start"), "n_tokens", found.columns[-1])
 
@@ -168,4 +189,4 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written to token files with the byte-level tokenizer and read back: place, length and checksum."""
     path = workspace.run_dir(spark, "llm/token_files")
     write_token_files(corpus_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
-    return read_token_files(spark, path, F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, zlib.crc32).withColumnRenamed("checksum", "ids_crc32")

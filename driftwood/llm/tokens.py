@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from driftwood.llm.workers import held
+
 #: A Latin word before white space or a sentence mark, or else all up to the next white space.  The tokenizers cut
 #: texts at these places too, so byte-pair merges never cross a chunk's borders.
 WORD = r"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?]|$)|\S+"
@@ -78,8 +79,7 @@ class TextEncoder:
         return out
 
 
-@functools.lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:
-    """One encoder for each file in a Python worker; Spark reuses workers for later tasks."""
+    """This Python worker's encoder for the tokenizer in ``path``."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return held(("encoder", path), lambda: TextEncoder(path))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -17,6 +16,7 @@ from driftwood.llm.labels import bucket_of, labelled_sample, weighted
 from driftwood.llm.simhash import MAX_DISTANCE, simhash
 from driftwood.llm.tables import corpus_table, kept
 from driftwood.llm.vantage import near_links
+from driftwood.llm.workers import held
 
 #: Ordinary texts, and characters of each, that the common part of both dictionaries is trained on.
 BASE_TEXTS, BASE_CHARS, BASE_BYTES = 1_500, 3_000, 12_000
@@ -30,7 +30,8 @@ HEADS = (4, 5)
 REPEATS, LEVEL = 3, 3
 #: Documents are rejected from this score on.
 TOXIC = 0.7
-REMEMBERED = 600_000
+#: Words whose measures a worker remembers before it starts afresh.
+REMEMBERED = 400_000
 #: Parts that the labelled texts are split into: few rows, but each is costly to take apart.
 LEARNING_TASKS = 32
 WINDOW = re.compile(r"[^\W_]+")
@@ -63,6 +64,7 @@ class CompressionDistance:
         words = set(WINDOW.findall((text or "").lower()))
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.heads.clear()
         known, heads = self.known, self.heads
         for word in [w for w in words if w not in known]:
             parts = [f" {word[:n]}" for n in HEADS if len(word) > n]
@@ -73,10 +75,9 @@ class CompressionDistance:
         return [known[word] for word in words]
 
 
-@functools.lru_cache(maxsize=2)
 def compression_distance(ordinary: bytes, toxic: bytes) -> CompressionDistance:
-    """One for each pair of dictionaries in a Python worker."""
-    return CompressionDistance(ordinary, toxic)
+    """This Python worker's measure for a pair of dictionaries."""
+    return held(("distance", ordinary, toxic), lambda: CompressionDistance(ordinary, toxic))
 
 
 class ToxicityModel:

@@ -11,6 +11,7 @@ import corpus_pipeline
 from driftwood.llm import labels, mixing, neighbours, packing, quality, quotes, sharding, simhash, token_files, toxicity
 from driftwood.llm.merkle import edited_paragraphs, leaves, likeness, merkle_tree
 from driftwood.llm.tokens import TextEncoder, tokenizer_file
+from driftwood.llm.workers import held
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string, root string"
 
@@ -85,6 +86,9 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert back.doc_id.dropna().is_monotonic_increasing
     encoder, end = TextEncoder(tokenizer), np.zeros(1, "<u4").tobytes()
     assert sorted(map(bytes, back.ids)) == sorted(x + end for x in encoder.encode(r.text for r in docs.collect()))
+    long = token_files.read_document(spark, path, 54).toPandas()
+    assert [bytes(x) for x in long.ids] == [bytes(x) for x in back[back.doc_id == 54].ids] and long.n_tokens.sum() > 60_000
+    assert token_files.read_document(spark, path, 55).isEmpty()
 
 
 def test_packing_cuts_documents_into_powers_of_two(docs):
@@ -101,6 +105,14 @@ def test_pipeline_ends_in_sequences_that_hold_their_tokens(spark, docs):
     ids = {k: b"".join(map(bytes, g.sort_values("start").ids)) for k, g in last.groupby("doc_id")}
     assert ids == {k: x + end for k, x in zip(texts, encoder.encode(texts.values()))}
 
+
+def test_a_worker_keeps_one_object():
+    made = []
+    for key in ("a", "a", "b", "a"):
+        held(key, lambda: made.append(key) or object())
+    assert made == ["a", "b", "a"]
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.select("doc_id", "lang", "source", "n_chars"), ["source", "n_chars"], ["doc_id"], 7).toPandas()
     sizes = placed.groupby("shard").size()
