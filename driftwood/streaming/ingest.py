@@ -20,13 +20,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from driftwood.sources.lines import distinct_lines
 from driftwood.sources.tables import DOC_LINES_SCHEMA
 
+# Files of one micro-batch that are named one by one when the log of taken lines is read.
+NAMED_FILES = 1_000
+
 
 def stage_landing(rows: DataFrame, landing_dir: str) -> None:
     """Append landed rows to a landing folder, as an export writer would."""
@@ -56,18 +59,26 @@ def _line_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
         return None
 
 
+def of_files(batch: DataFrame) -> Column:
+    """A filter on ``file_name`` for the files of ``batch``."""
+    names = [r[0] for r in batch.select("file_name").distinct().limit(NAMED_FILES + 1).collect()]
+    if len(names) <= NAMED_FILES:
+        return F.col("file_name").isin(names)
+    first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
+    return F.col("file_name").between(first, last)
+
+
 def new_lines(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
     """Distinct lines of a micro-batch that no earlier batch has taken.
 
-    Only the logged lines of files in the batch are compared; the log is sorted by
-    file name, so Parquet skips most of the rest.
+    The log is sorted by file name and read with the names of the batch's own files, or their range when there are
+    many, as a filter that Parquet checks before it reads: how much was taken before doesn't matter.
     """
     spark = batch.sparkSession
     lines = distinct_lines(batch)
     seen = _line_log(spark, log_dir)
     if seen is not None:
-        earlier = seen.where(F.col("batch_id") < batch_id).join(
-            batch.select("file_name").distinct(), "file_name", "left_semi").select("file_name", "line_no")
+        earlier = seen.where((F.col("batch_id") < batch_id) & of_files(batch)).select("file_name", "line_no")
         lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
     return lines
 

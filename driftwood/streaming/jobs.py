@@ -21,7 +21,8 @@ from driftwood.plans.schemas import load_schema
 from driftwood.sources.lines import only_readable, with_document
 from driftwood.sources.tables import doc_lines
 from driftwood.streaming import stateful
-from driftwood.streaming.ingest import batch_path, ingest, read_batches, stage_landing, write_parquet_batch
+from driftwood.streaming.ingest import ingest, read_batches, stage_landing, write_parquet_batch
+from driftwood.streaming.keyed_table import merge_rows, table_rows
 from driftwood.streaming.sync import SyncPaths, quarantine_rows, shape_batch, sync_collection, target_rows
 
 
@@ -81,30 +82,15 @@ def sync_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_by_id(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Writes the next version of ``table``: one row per ``_id``, that of the latest line in (file_name, line_no) order.
+    """Merges ``rows`` into ``table``: one row per ``_id``, that of the latest line in (file_name, line_no) order.
 
-    A version is a folder of its own, so a replayed batch rewrites its version from the one before, and merging
-    the same lines again, or in other batches, gives the same table.
+    Merging the same lines again, or in other batches, gives the same table.
     """
-    empty = spark.createDataFrame([], rows.schema)
-    latest = lambda df: df.where(F.col("_id").isNotNull()).groupBy("_id").agg(
-        F.max(F.struct("file_name", "line_no", *(c for c in rows.columns if c not in ("_id", "file_name", "line_no")))).alias("l")
-    ).select("_id", "l.*").select(*rows.columns)
-    latest(current_version(spark, table, empty, batch_id).unionByName(rows)).write.mode("overwrite").parquet(
-        batch_path(table, batch_id))
+    def latest(both: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in ("_id", "file_name", "line_no")]
+        return both.groupBy("_id").agg(F.max(F.struct("file_name", "line_no", *others)).alias("l")).select("_id", "l.*").select(*rows.columns)
 
-
-def current_version(spark: SparkSession, table: str, empty: DataFrame, before: int | None = None) -> DataFrame:
-    """Rows of the last version of ``table`` (before batch ``before``, if given); ``empty`` if there is none."""
-    versions = read_batches(spark, table, f"{columns_ddl(empty.schema)}, batch_id int")
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return empty if last is None else versions.where(F.col("batch_id") == last).select(*empty.columns)
-
-
-def columns_ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    merge_rows(spark, table, "_id", rows, batch_id, latest)
 
 
 def merge_into_lake_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +115,7 @@ def merge_into_lake_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     rows = doc_lines(spark, base_dir).where(F.col("ns") == "iot.devices")
     in_waves(spark, rows, landing, lambda n: ingest(spark, landing, checkpoint, merge, ["iot.devices"]))
-    return current_version(spark, table, spark.createDataFrame([], columns)).drop("file_name", "line_no")
+    return table_rows(spark, table, spark.createDataFrame([], columns).schema).drop("file_name", "line_no")
 
 
 def resume_sync_after_restart(spark: SparkSession, base_dir: str, cut=None) -> DataFrame:
@@ -166,7 +152,7 @@ def ingest_lines(spark: SparkSession, base_dir: str, namespaces: list[str] | Non
     return root, lines_root
 
 
-def _reading_fields(lines: DataFrame) -> DataFrame:
+def reading_fields(lines: DataFrame) -> DataFrame:
     docs = only_readable(with_document(lines))
     device, ts = bson.get("doc", "device"), bson.get("doc", "ts")
     kept = docs.where(bson.col(f"{bson.is_type(device, 'string')} AND {bson.is_type(ts, 'date_time')}"))
@@ -183,7 +169,7 @@ def device_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device, kept as streaming state: reading count and the latest reading by event time."""
     root, lines_root = ingest_lines(spark, base_dir, ["iot.readings"], "device_latest_state")
     out, checkpoint = stateful.output_dirs(root, "state")
-    readings = _reading_fields(stateful.read_lines_stream(spark, lines_root))
+    readings = reading_fields(stateful.read_lines_stream(spark, lines_root))
     state = readings.groupBy("device").agg(
         F.count(F.lit(1)).alias("n_readings"),
         stateful.latest_by(F.struct("ts", "file_name", "line_no"), F.col("ts"), F.col("temp"), F.col("oid"))
@@ -199,7 +185,7 @@ def hourly_readings_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly tumbling-window statistics per device by event time; late readings update their window."""
     root, lines_root = ingest_lines(spark, base_dir, ["iot.readings"], "hourly_readings_by_device")
     out, checkpoint = stateful.output_dirs(root, "hourly")
-    readings = _reading_fields(stateful.read_lines_stream(spark, lines_root))
+    readings = reading_fields(stateful.read_lines_stream(spark, lines_root))
     finite = F.when(~F.isnan("temp") & (F.abs("temp") != F.lit(float("inf"))), F.col("temp"))
     agg = (readings.withColumn("t", finite)
            .groupBy("device", F.window("ts", "1 hour").alias("w"))

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from driftwood.operators import coerce, joins, replicate
-from driftwood.streaming.jobs import current_version, merge_by_id, merge_into_lake_table, preview_collection_to_console
+from driftwood.streaming.jobs import merge_by_id, merge_into_lake_table, preview_collection_to_console
+from driftwood.streaming.keyed_table import table_rows
 from driftwood.streaming.registry import run_registered_jobs
 
 
@@ -11,7 +12,7 @@ def test_merging_keeps_the_latest_line_of_each_id(spark, tmp_path):
     table, columns = str(tmp_path / "table"), "_id string, file_name string, line_no long, model string"
     frame = lambda rows: spark.createDataFrame(rows, columns)
     first = frame([("a", "f1", 1, "old"), ("a", "f1", 2, "new"), ("b", "f2", 1, "b"), (None, "f1", 3, "x")])
-    read = lambda: sorted((r["_id"], r["model"]) for r in current_version(spark, table, frame([])).collect())
+    read = lambda: sorted((r["_id"], r["model"]) for r in table_rows(spark, table, frame([]).schema).collect())
     assert read() == []
     merge_by_id(spark, table, first, 0)
     assert read() == [("a", "new"), ("b", "b")]
