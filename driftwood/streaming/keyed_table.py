@@ -17,6 +17,8 @@ from driftwood.streaming.ingest import batch_path, read_batches
 
 # Buckets of a table.  Choose more for a large one, so that a bucket is about as large as a file should be.
 BUCKETS = 16
+
+
 def columns_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
