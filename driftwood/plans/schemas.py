@@ -7,32 +7,19 @@ it: the type must be one that documents can be read into.
 
 from __future__ import annotations
 
-import re
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.sources.tables import load_table
 
-# Scalar type words that documents can be read into.
-READABLE_WORDS = {
-    "string": T.StringType(), "boolean": T.BooleanType(), "tinyint": T.ByteType(),
-    "smallint": T.ShortType(), "int": T.IntegerType(), "bigint": T.LongType(),
-    "float": T.FloatType(), "double": T.DoubleType(), "date": T.DateType(),
-    "timestamp": T.TimestampType(), "binary": T.BinaryType(), "void": T.NullType(),
-}
-
-# Upper bound on the fields of one declared schema held on the driver.
+# Types without parts that documents can be read into, besides decimals.
+READABLE = (T.StringType(), T.BooleanType(), T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(),
+            T.DoubleType(), T.DateType(), T.TimestampType(), T.BinaryType(), T.NullType())
 
-_TOKEN = re.compile(r"\s*(?:(`(?:[^`]|``)*`)|([A-Za-z_][A-Za-z0-9_]*)|([0-9]+)|([<>(),:]))")
-
-# Ship this module's UDF code by value, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Spark's error conditions for text that is no type at all.
+NOT_A_TYPE = ("PARSE_SYNTAX_ERROR", "PARSE_EMPTY_STATEMENT", "INCOMPLETE_TYPE_DEFINITION")
 
 
 class TypeProblem(Exception):
@@ -41,127 +28,30 @@ class TypeProblem(Exception):
         self.reason = reason
 
 
-def _tokens(text: str) -> list[str]:
-    out, pos = [], 0
-    text = text.strip()
-    while pos < len(text):
-        m = _TOKEN.match(text, pos)
-        if not m or m.end() == pos:
-            raise TypeProblem("unparsable")
-        out.append(m.group(0).strip())
-        pos = m.end()
-    return out
-
-
-class _Parser:
-    def __init__(self, text: str):
-        self.toks = _tokens(text)
-        self.i = 0
-        self.unsupported = False
-        self.bad_map_key = False
-
-    def peek(self) -> str | None:
-        return self.toks[self.i] if self.i < len(self.toks) else None
-
-    def take(self, expected: str | None = None) -> str:
-        tok = self.peek()
-        if tok is None or (expected is not None and tok.lower() != expected):
-            raise TypeProblem("unparsable")
-        self.i += 1
-        return tok
-
-    def numbers(self) -> list[int]:
-        nums = []
-        if self.peek() == "(":
-            self.take("(")
-            nums.append(int(self.take()) if self.peek() and self.peek().isdigit() else self._fail())
-            while self.peek() == ",":
-                self.take(",")
-                nums.append(int(self.take()) if self.peek() and self.peek().isdigit() else self._fail())
-            self.take(")")
-        return nums
-
-    def _fail(self):
-        raise TypeProblem("unparsable")
-
-    def parse_type(self) -> T.DataType | None:
-        word = self.take()
-        if not re.match(r"[A-Za-z_]", word):
-            raise TypeProblem("unparsable")
-        w = word.lower()
-        if w == "array":
-            self.take("<")
-            inner = self.parse_type()
-            self.take(">")
-            return T.ArrayType(inner, True) if inner is not None else None
-        if w == "map":
-            self.take("<")
-            key = self.parse_type()
-            self.take(",")
-            value = self.parse_type()
-            self.take(">")
-            if not isinstance(key, T.StringType):
-                self.bad_map_key = True
-                return None
-            return T.MapType(key, value, True) if value is not None else None
-        if w == "struct":
-            self.take("<")
-            fields, names = [], set()
-            if self.peek() != ">":
-                while True:
-                    name = self.take()
-                    if name.startswith("`"):
-                        name = name[1:-1].replace("``", "`")
-                    elif not re.match(r"[A-Za-z_0-9]", name):
-                        raise TypeProblem("unparsable")
-                    if self.peek() == ":":
-                        self.take(":")
-                    ftype = self.parse_type()
-                    if name in names:
-                        self.unsupported = True
-                    names.add(name)
-                    fields.append(T.StructField(name, ftype if ftype is not None else T.NullType(), True))
-                    if self.peek() == ",":
-                        self.take(",")
-                        continue
-                    break
-            self.take(">")
-            return T.StructType(fields)
-        if w == "decimal":
-            nums = self.numbers()
-            p, s = (nums + [10, 0][len(nums):])[:2] if nums else (10, 0)
-            if len(nums) == 1:
-                p, s = nums[0], 0
-            if len(nums) > 2 or not (1 <= p <= 38 and 0 <= s <= p):
-                self.unsupported = True
-                return None
-            return T.DecimalType(p, s)
-        if w == "interval":
-            self.take()
-            if self.peek() and self.peek().lower() == "to":
-                self.take()
-                self.take()
-            self.unsupported = True
-            return None
-        nums = self.numbers()
-        if w in READABLE_WORDS and not nums:
-            return READABLE_WORDS[w]
-        self.unsupported = True
-        return None
+def unreadable_parts(dtype: T.DataType) -> set[str]:
+    """Why documents can't be read into a type, from all its parts; empty if they can."""
+    if isinstance(dtype, T.ArrayType):
+        return unreadable_parts(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return unreadable_parts(dtype.valueType) | (set() if dtype.keyType == T.StringType() else {"map_key_not_string"})
+    if isinstance(dtype, T.StructType):
+        repeated = {"unsupported_type"} if len(set(dtype.names)) < len(dtype.names) else set()
+        return repeated.union(*(unreadable_parts(f.dataType) for f in dtype.fields))
+    return set() if isinstance(dtype, T.DecimalType) or dtype in READABLE else {"unsupported_type"}
 
 
 def parse_declared_type(text: str | None) -> T.DataType:
     """The Spark type of a declaration, or :class:`TypeProblem` with its reason."""
     if text is None:
         raise TypeProblem("unparsable")
-    p = _Parser(text)
-    dtype = p.parse_type()
-    if p.peek() is not None:
-        raise TypeProblem("unparsable")
-    if p.bad_map_key:
-        raise TypeProblem("map_key_not_string")
-    if p.unsupported or dtype is None:
-        raise TypeProblem("unsupported_type")
+    try:
+        F.lit(None).cast(text)
+        dtype = T.DataType.fromDDL(f"array<{text}>").elementType  # as a part, so that it can't be a list of columns
+    except PySparkException as e:
+        raise TypeProblem("unparsable" if (e.getCondition() or "").startswith(NOT_A_TYPE) else "unsupported_type") from None
+    reasons = unreadable_parts(dtype)
+    if reasons:
+        raise TypeProblem(min(reasons))  # a wrong map key goes first
     return dtype
 
 
@@ -173,11 +63,6 @@ def type_problem(text: str | None) -> str | None:
     return None
 
 
-@F.pandas_udf(T.StringType())
-def _type_problem_udf(ddl: pd.Series) -> pd.Series:
-    return ddl.map(lambda s: type_problem(s if isinstance(s, str) else None))
-
-
 def check_declared_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per declared field: whether its type can be read from documents.
 
@@ -185,9 +70,11 @@ def check_declared_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     'duplicate_field' when the exact name already occurs at a smaller field_no.
     """
     fields = load_table(spark, base_dir, "declared_fields")
+    declarations = [r[0] for r in fields.select("type_ddl").distinct().collect()]  # one for each type in use
+    types = spark.createDataFrame([(ddl, type_problem(ddl)) for ddl in declarations], "ddl string, type_reason string")
     earlier = Window.partitionBy("schema_name", "field_name").orderBy("field_no")
     checked = (
-        fields.withColumn("type_reason", _type_problem_udf(F.col("type_ddl")))
+        fields.join(types, F.col("type_ddl").eqNullSafe(F.col("ddl")), "left")
         .withColumn("rank", F.row_number().over(earlier))
         .withColumn("reason", F.coalesce(F.col("type_reason"),
                                          F.when(F.col("rank") > 1, F.lit("duplicate_field"))))

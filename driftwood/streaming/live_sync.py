@@ -6,6 +6,9 @@ appended since, and a collection whose count falls stops the job with an error
 naming it.  Writes replace documents by ``_id``, so each micro-batch is first
 reduced to the latest version of every id it holds; documents without an id are
 inserted.
+
+``typed_stream`` and ``write_rows`` read and write rows of any schema, so that a
+collection can be copied, or fed from any stream, without handling documents.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.operators import encode
-from driftwood.operators.project import shape_documents
+from driftwood.operators.project import read_strict, shape_documents
 from driftwood.sources.lines import only_readable, with_document
-from driftwood.sources.live import DocumentCollectionSource
+from driftwood.sources.live import DocumentCollectionSource, check_options
 from driftwood.streaming.ingest import batch_path, read_batches
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -46,6 +49,38 @@ def read_collection_stream(spark: SparkSession, options: dict, out_dir: str, che
     query.awaitTermination()
 
 
+def typed_stream(spark: SparkSession, options: dict, schema: T.StructType, strict: bool = True,
+                 source: type[DocumentCollectionSource] = DocumentCollectionSource) -> DataFrame:
+    """A live collection as a stream of rows with the columns of ``schema``.
+
+    A document that doesn't fit stops the stream with an error that names the field, its types and the value, so
+    that none is lost unnoticed.  With ``strict`` off, such documents are left out.
+    """
+    check_options(options, needs_schema=True, schema=schema)
+    spark.dataSource.register(source)
+    docs = with_document(spark.readStream.format(source.name()).options(**options).load())
+    if not strict:
+        return shape_documents(only_readable(docs), schema)
+    unreadable = F.raise_error(F.concat(F.lit("Not a readable document at position "), F.col("position"))).cast("variant")
+    return read_strict(docs.withColumn("doc", F.coalesce("doc", unreadable)), schema)
+
+
+def write_rows(rows: DataFrame, options: dict, checkpoint_dir: str,
+               source: type[DocumentCollectionSource] = DocumentCollectionSource) -> None:
+    """Writes a stream of rows of any schema into a collection, once over what is there (trigger availableNow).
+
+    Each row becomes a document by the rows' own types.  It replaces the one with its ``_id``; rows without are
+    inserted.  Of rows of one micro-batch with the same ``_id``, any one may stay.
+    """
+    check_options(options)
+    rows.sparkSession.dataSource.register(source)
+    (rows.select(encode.document(rows, rows.schema).alias("value"))
+     .writeStream.format(source.name()).options(**options)
+     .option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True)
+     .start().awaitTermination())
+
+
 def documents_read(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every document the collection stream has written: batch_id, position, value."""
     rows = read_batches(spark, out_dir, "position bigint, value string, batch_id int")

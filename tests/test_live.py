@@ -145,3 +145,35 @@ def test_collection_writer_keeps_latest_version_per_id(live, tmp_path):
                     key=lambda p: p[0] or "")
     assert [(i, n if isinstance(n, int) else int(n["$numberLong"])) for i, n in stored] == \
         [(None, 5), ("x", 3), ("y", 2)]
+
+
+def test_collection_is_copied_as_typed_rows(live, tmp_path):
+    import stub_collection
+    from pyspark.sql import types as T
+    from driftwood.streaming import live_sync
+    source, target, stub = tmp_path / "things.jsonl", tmp_path / "target.jsonl", stub_collection.stub_source()
+    schema = T.StructType.fromDDL("_id struct<oid:string>, n int, at timestamp, tags array<string>, size struct<w:double>")
+    ids = [{"$oid": "%024x" % i} for i in range(5)]
+    full = {"at": {"$date": {"$numberLong": "-1"}}, "tags": ["a", None], "size": {"w": {"$numberDouble": "0.5"}}}
+    _write(source, [{"_id": ids[0], "extra": 1, "n": {"$numberInt": "7"}, **full}, {"_id": ids[1]}])
+    _write(target, [{"_id": ids[1], "old": True}, {"_id": "other"}])
+
+    def copy(**how):
+        rows = live_sync.typed_stream(live, _options(source), schema, source=stub, **how)
+        assert rows.schema.simpleString() == schema.simpleString()
+        live_sync.write_rows(rows, _options(target), str(tmp_path / "chk"), stub)
+        return {json.dumps(d["_id"]): d for d in map(json.loads, target.read_text().splitlines())}
+
+    empty = {"n": None, "at": None, "tags": None, "size": None}
+    expected = [{"_id": ids[0], "n": {"$numberInt": "7"}, **full}, {"_id": ids[1], **empty}, {"_id": "other"}]
+    assert copy() == {json.dumps(d["_id"]): d for d in expected}
+    _write(source, [{"_id": ids[2], "n": {"$numberInt": "8"}}, {"_id": ids[3], "n": "not a number"}])
+    with pytest.raises(Exception, match="Cannot cast string into a int .field: n, value: .not a number"):
+        copy()
+    assert set(copy(strict=False)) == {json.dumps(i) for i in [*ids[:3], "other"]}
+
+
+def test_typed_stream_needs_a_schema(live, tmp_path):
+    from driftwood.streaming import live_sync
+    with pytest.raises(ValueError, match="schema is not provided"):
+        live_sync.typed_stream(live, _options(tmp_path / "none"), None)

@@ -1,7 +1,7 @@
 from driftwood.plans.schemas import check_declared_schemas, parse_declared_type, type_problem
 
 
-def test_type_problems():
+def test_type_problems(spark):
     assert type_problem("string") is None
     assert type_problem(" Decimal(12, 2) ") is None
     assert type_problem("array<struct<sku:string,qty:int,price:decimal(10,2)>>") is None
@@ -13,10 +13,13 @@ def test_type_problems():
     assert type_problem("map<int,string>") == "map_key_not_string"
     assert type_problem("array<map<string,map<bigint,int>>>") == "map_key_not_string"
     assert type_problem("array<string") == "unparsable"
-    assert type_problem("") == "unparsable"
+    assert type_problem("map<int,array<interval day>>") == "map_key_not_string"
+    assert type_problem("struct<a:char(3)>") == type_problem("decimal(5,9)") == "unsupported_type"
+    for text in ("", None, "array", "a int", "int not null", "int, b int", "int>"):
+        assert type_problem(text) == "unparsable"
 
 
-def test_parsed_type_is_spark_type():
+def test_parsed_type_is_spark_type(spark):
     assert parse_declared_type("map<string, array<double>>").simpleString() == "map<string,array<double>>"
 
 
