@@ -44,13 +44,13 @@ def in_waves(spark: SparkSession, rows: DataFrame, landing_dir: str, run, cut=No
 
 
 def synced_table(spark: SparkSession, base_dir: str, namespace: str, schema_name: str,
-                 job: str, **options) -> tuple[DataFrame, DataFrame, T.StructType]:
+                 job: str, root: str | None = None, **options) -> tuple[DataFrame, DataFrame, T.StructType]:
     """Sync one namespace under a declared schema; (target rows, quarantine rows, schema).
 
-    ``options`` go to ``sync_collection``.
+    The sync keeps its files in ``root``, or else in a new folder.  ``options`` go to ``sync_collection``.
     """
     schema = load_schema(spark, base_dir, schema_name)
-    root = workspace.run_dir(spark, job)
+    root = root or workspace.run_dir(spark, job)
     paths = SyncPaths(root)
     landing = os.path.join(root, "landing")
     rows = doc_lines(spark, base_dir).where(F.col("ns") == namespace)
@@ -81,16 +81,16 @@ def sync_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.sum("value").alias("total_value")))
 
 
-def merge_by_id(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> None:
+def merge_by_id(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> list[int]:
     """Merges ``rows`` into ``table``: one row per ``_id``, that of the latest line in (file_name, line_no) order.
 
-    Merging the same lines again, or in other batches, gives the same table.
+    Merging the same lines again, or in other batches, gives the same table.  Returns the buckets that were written.
     """
     def latest(both: DataFrame) -> DataFrame:
         others = [c for c in rows.columns if c not in ("_id", "file_name", "line_no")]
         return both.groupBy("_id").agg(F.max(F.struct("file_name", "line_no", *others)).alias("l")).select("_id", "l.*").select(*rows.columns)
 
-    merge_rows(spark, table, "_id", rows, batch_id, latest)
+    return merge_rows(spark, table, "_id", rows, batch_id, latest)
 
 
 def merge_into_lake_table(spark: SparkSession, base_dir: str) -> DataFrame:

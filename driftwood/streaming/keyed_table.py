@@ -47,9 +47,11 @@ def table_rows(spark: SparkSession, path: str, schema: T.StructType, before: int
 
 
 def merge_rows(spark: SparkSession, path: str, key: str, rows: DataFrame, batch_id: int,
-               merge: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> None:
+               merge: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> list[int]:
     """Merges a batch into the table: ``merge`` turns stored and new rows of the same keys into those to be stored.
 
+    Returns the buckets that were written.
+
     Rows without key are left out.  ``merge`` keeps the columns and at least one row of every key.  A table always has the same number of ``buckets``.
     """
     rows = rows.where(F.col(key).isNotNull()).persist()
@@ -58,5 +60,6 @@ def merge_rows(spark: SparkSession, path: str, key: str, rows: DataFrame, batch_
         stored = table_rows(spark, path, rows.schema, batch_id, touched)
         (merge(stored.unionByName(rows)).withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(batch_path(path, batch_id)))
+        return touched
     finally:
         rows.unpersist()
