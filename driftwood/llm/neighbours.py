@@ -106,12 +106,10 @@ def nearest(vectors: DataFrame, asked: Column, k: int = NEAREST, *, id_col: str
 
     Rows are dealt out at random to shards of bounded size, each with its own forest; blocks of queries visit every
     shard, and their finds are merged.  No row is hot, however many vectors are equal.  Ties go to the smaller id.
-    Vectors that are null, zero or not finite take no part, nor do those of another length than most.
+    Vectors that are null, zero or not finite take no part; the others are compared with those of their own length.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
     rows = kept(rows.where(usable(F.col("vector")) & F.col("id").isNotNull()), "vectors")
-    common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    rows = rows.where(F.size("vector") == (common["length"] if common else 0))
     n, questions = rows.agg(F.count(F.lit(1)), F.count_if("asked")).first()
     shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-questions // QUERY_ROWS))
 
@@ -123,7 +121,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = NEAREST, *, id_col: str
 
     index = rows.select("id", "vector", F.lit(False).alias("is_query"), dealt(1, shards).alias("shard"), every(blocks).alias("block"))
     queries = rows.where("asked").select("id", "vector", F.lit(True).alias("is_query"), every(shards).alias("shard"), dealt(2, blocks).alias("block"))
-    found = index.unionByName(queries).groupBy("shard", "block").applyInPandas(
+    found = index.unionByName(queries).groupBy("shard", "block", F.size("vector")).applyInPandas(
         lambda group: nearest_in_shard(group, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood import workspace
 from driftwood.llm.tables import corpus_table
 from driftwood.llm.tokens import encoder, tokenizer_file
 
@@ -30,8 +31,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
 
     Each document's ids, with ``end_id`` after them, are cut into pieces whose lengths are powers of two up to
     ``max_length``.  A piece is a sequence by itself, so no sequence crosses documents and none is padded.
-    Batches are made of sequences of equal length: write the result with ``partitionBy("length")`` to have one
-    bucket for each.  ``ids`` holds little-endian unsigned 32-bit integers, ``start`` the document's ids before
+    Batches are made of sequences of equal length, which ``in_buckets`` puts together.  ``ids`` holds little-endian unsigned 32-bit integers, ``start`` the document's ids before
     the piece.  Documents are cut where they are read, without a shuffle.
 
     A null or empty text gives one piece with the end id alone; repeated rows are packed as often as they come.
@@ -70,9 +70,19 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
             .withColumn("sequence_id", F.monotonically_increasing_id()))
 
 
+def in_buckets(packed: DataFrame, path: str) -> DataFrame:
+    """Writes sequences to ``path``, one folder for each length, and returns them as stored there.
+
+    A batch of equal sequences is read from one folder alone.  Tasks write to all buckets themselves, without a shuffle.
+    """
+    packed.write.partitionBy("length").parquet(path)
+    return packed.sparkSession.read.schema(packed.schema).parquet(path).select(packed.columns)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed with the lower-case word tokenizer: where each piece lies and what it holds."""
-    return sequence_places(pack(corpus_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")))
+    packed = pack(corpus_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return sequence_places(in_buckets(packed, workspace.run_dir(spark, "llm/packed")))
 
 
 def sequence_places(packed: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def reply_order(messages: DataFrame, *, thread: str = "conv_id", number: str = "
     """``messages`` with own_text, parent, root, depth and reply_no.
 
     Quoted passages are hashed and looked up among the passages that earlier messages of the same thread say
-    themselves; where several say the same, the first counts.  ``parent`` is the message that most of the
-    outermost quotation comes from, ties to the latest; null if the message quotes none.  ``root`` is the
+    themselves; where several say the same, the first counts.  ``parent`` is the message that most of a
+    quotation comes from, ties to the latest, at the outermost level that comes from any; null if the message quotes none.  ``root`` is the
     message where the chain of replies began and ``depth`` the replies since.  ``reply_no`` numbers a thread's
     messages from 0 so that each chain stands together, every reply after what it answers.
 
@@ -96,9 +96,10 @@ def reply_order(messages: DataFrame, *, thread: str = "conv_id", number: str = "
                 .select("thread", "message", "p.level", F.length("p.passage").alias("size"),
                         F.xxhash64("p.passage").alias("hash")), "passages")
     first = said.where("level = 0").groupBy("thread", "hash").agg(F.min("message").alias("source"))
-    links = (said.where("level = 1").distinct().join(first, ["thread", "hash"]).where("source < message")
-             .groupBy("thread", "message", "source").agg(F.sum("size").alias("shared")))
-    parents = links.groupBy("thread", "message").agg(F.max(F.struct("shared", "source"))["source"].alias("parent"))
+    links = (said.where("level > 0").distinct().join(first, ["thread", "hash"]).where("source < message")
+             .groupBy("thread", "message", "level", "source").agg(F.sum("size").alias("shared")))
+    outermost = F.max(F.struct(-F.col("level"), "shared", "source"))["source"]
+    parents = links.groupBy("thread", "message").agg(outermost.alias("parent"))
     parents = kept(parents, "parents")
     all_messages = lines.where("thread is not null and message is not null").select("thread", "message").distinct()
     placed = numbered(all_messages.join(parents.join(roots(parents), ["thread", "message"]), ["thread", "message"], "left")

@@ -91,6 +91,15 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert token_files.read_document(spark, path, 55).isEmpty()
 
 
+def test_sequences_lie_in_buckets_of_equal_length(docs, tmp_path):
+    path, packed = os.path.join(tmp_path, "packed"), packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    stored = packing.in_buckets(packed, path)
+    assert stored.dtypes == packed.dtypes and sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, packed.collect()), key=repr)
+    lengths = {r[0] for r in packed.select("length").distinct().collect()}
+    assert {f"length={n}" for n in lengths} == {name for name in os.listdir(path) if name.startswith("length=")}
+    assert packing.in_buckets(packed.limit(0), path + "_empty").isEmpty()
+
+
 def test_packing_cuts_documents_into_powers_of_two(docs):
     pieces = packing.pack(docs.where("doc_id > 1"), tokenizer_file("word_bpe_49k.json")).toPandas()
     assert (pieces.length & (pieces.length - 1) == 0).all() and pieces.length.max() == 2048
@@ -146,6 +155,23 @@ def test_replies_follow_what_they_quote(spark):
     assert one[3].root == 0 and one[3].depth == 2 and one[3].own_text == "Fine" and one[3].reply_no < one[2].reply_no
 
 
+def test_deeper_quotations_link_where_outer_ones_do_not(spark):
+    # Mail turns made up for this test.
+    turns = [(1, 0, "Shall we meet?"), (1, 1, "Who else comes?"), (1, 2, "> > Shall we meet?\nYes"), (1, 3, "> Bob wrote:\n> > > Who else comes?\nAnn"),
+             (1, 4, "> Who else comes?\n> > Shall we meet?\nBob")]
+    rows = quotes.reply_order(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.parent for r in rows} == {0: None, 1: None, 2: 0, 3: 1, 4: 1}
+
+
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(k, [1.0, float(k)]) for k in range(5)] + [(k, [float(k)]) for k in (10, 11)] + [(20, [1.0] * 3)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), 2).collect()
+    near = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        near.setdefault(r.query_id, []).append(r.vec_id)
+    assert near == {0: [1, 2], 1: [4, 3], 2: [4, 3], 3: [4, 2], 4: [3, 2], 10: [11], 11: [10]}
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 8))
     vectors[50:90] = vectors[50]
