@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from driftwood import workspace
 from driftwood.functions import bson
-from driftwood.operators.shape import shape_frame
+from driftwood.operators.shape import rows_where, shape_frame
 from driftwood.sources.lines import distinct_lines, only_readable, with_document
 from driftwood.sources.tables import doc_lines
 from driftwood.streaming.ingest import batch_path
@@ -41,7 +41,7 @@ def repaired_readings(lines: DataFrame, schema: T.StructType) -> DataFrame:
     shaped = shape_frame(docs, schema, [*LINE_COLUMNS, "temp_fixed", "ok_fixed"])
     fits = shaped.withColumn("fits", F.forall("_problems", lambda p: ((p["field_name"] == "temp") & F.col("temp_fixed").isNotNull())
                                               | ((p["field_name"] == "ok") & F.col("ok_fixed").isNotNull())))
-    return fits.where("fits").withColumns({"temp": F.coalesce("temp_fixed", "temp"), "ok": F.coalesce("ok_fixed", "ok")}).select(
+    return rows_where(fits, "fits").withColumns({"temp": F.coalesce("temp_fixed", "temp"), "ok": F.coalesce("ok_fixed", "ok")}).select(
         *LINE_COLUMNS, *(f"`{f.name}`" for f in schema.fields))
 
 

@@ -15,7 +15,7 @@ from driftwood.operators.replicate import replicate_preserving_object_ids
 from driftwood.sources.lines import with_document
 from driftwood.streaming import product_orders
 from driftwood.streaming.ingest import stage_landing
-from driftwood.streaming.repair import load_repaired
+from driftwood.streaming.repair import load_repaired, repaired_readings
 from driftwood.streaming.sync import SyncPaths, quarantine_rows, sync_collection, target_rows
 from test_brute_force import load_lines, parse
 
@@ -103,3 +103,13 @@ def test_payloads_are_stored_once_and_can_be_put_back(spark, tmp_path):
     assert [r["value"] for r in assets.restored_documents(spark, store).orderBy("line_no").collect()] == texts
     slim = spark.read.parquet(os.path.join(store, "documents")).where(F.col("line_no") == 0).first()["value"]
     assert slim == '{"sub" : {"blob": 1.50}, "blob":{"sha256":"%s","subType":"00"}, "z": [1e3]}' % hashed(b"\1\2\3")
+
+
+def test_repair_converts_each_line_once(spark):
+    """Lines that don't fit are dropped after their conversion, not by a filter that converts them again."""
+    lines = spark.createDataFrame([("iot.readings", "f", 1, '[{"temp":"1.5"}]', None)],
+                                  "ns string, file_name string, line_no bigint, value string, first_landed_at timestamp")
+    repaired = repaired_readings(lines, T.StructType([T.StructField("temp", T.DoubleType()), T.StructField("ok", T.BooleanType())]))
+    assert [(r["temp"], r["ok"]) for r in repaired.collect()] == [(1.5, None)]
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "forall" in step]
