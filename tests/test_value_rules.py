@@ -106,3 +106,13 @@ def test_extreme_dates_are_violations_or_null(spark):
         assert [tuple(r) for r in shaped] == [(True, False), (True, False), (False, True)]
     sessions = sessionize(spark.createDataFrame([(1, 2 ** 63 - 1, "a"), (1, 0, "a")], "user_id long, ms long, type string"), 1000)
     assert sorted(r["session_start"] is None for r in sessions.collect()) == [False, True]
+
+
+def test_types_describe_a_value_once(spark):
+    """Long documents and arrays, typed values and near misses have their types, and each value is described only once."""
+    cases = {'{"a":1,"b":2,"c":3}': "document", '[{"a":1}]': "array", "[]": "array", "{}": "document", '{"$oid":"65f0"}': "object_id",
+             '{"$oid":"65f0","a":1}': "document", '{"$code":"f","$scope":{"a":1}}': "javascript_with_scope",
+             '{"$code":"f","$scope":{"a":1},"b":2}': "document", '{"$numberLong":"5"}': "int64", "5": "int32", "null": "null"}
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").withColumn("x", F.parse_json("text"))
+    assert {r["text"]: r["t"] for r in rows.select("text", bson.col(bson.bson_type("x")).alias("t")).collect()} == cases
+    assert bson.bson_type("x").count("schema_of_variant") == 1
