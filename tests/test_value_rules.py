@@ -116,3 +116,15 @@ def test_types_describe_a_value_once(spark):
     rows = spark.createDataFrame([(t,) for t in cases], "text string").withColumn("x", F.parse_json("text"))
     assert {r["text"]: r["t"] for r in rows.select("text", bson.col(bson.bson_type("x")).alias("t")).collect()} == cases
     assert bson.bson_type("x").count("schema_of_variant") == 1
+
+
+def test_types_are_found_without_copying_what_a_value_holds(spark):
+    values = {
+        '{"$numberInt":"5"}': "int32", '{"$numberLong":"5"}': "int64", '{"$numberDouble":"5.0"}': "double",
+        '{"$date":{"$numberLong":"5"}}': "date_time", '{"$date":[5]}': "document", '{"$numberInt":"5","a":1}': "document",
+        '{"$oid":"69a381e30000010000000001"}': "object_id", '{}': "document", '[]': "array", '[[1,"a"],{"b":[2]},null]': "array",
+        '{"a":["x"],"b":{"c":[null]},"d":null}': "document", '{"a":{"$numberInt":"5"}}': "document",
+    }
+    rows = spark.createDataFrame([(v,) for v in values], "v string").selectExpr("v", "parse_json(v) AS x")
+    assert {r["v"]: r["t"] for r in rows.selectExpr("v", f"{bson.bson_type('x')} AS t").collect()} == values
+    assert "map<string,variant>" not in bson.shape("x") and "array<variant>" not in bson.shape("x")
